@@ -51,7 +51,7 @@ def first_touch_order(time: Column, tiebreak: Column | None) -> list[Column]:
 
 
 def user_facts(events: DataFrame, spec: FunnelSpec, attributes: Sequence[str] | None = None,
-               with_flags: bool = True) -> DataFrame:
+               with_flags: bool = True, extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per non-null user: step flags, first-touch step, time and attributes.
 
     Output columns: user, __r0..__rN (when ``with_flags``), first_step_name,
@@ -62,7 +62,8 @@ def user_facts(events: DataFrame, spec: FunnelSpec, attributes: Sequence[str] |
     tiebreak = F.col(spec.tiebreak_col) if spec.tiebreak_col and spec.tiebreak_col in events.columns else None
     payload = [F.col(spec.step_col).alias("__step")] + [F.col(a).alias(_attr(i)) for i, a in enumerate(attributes)]
     first = F.min(F.struct(*first_touch_order(time, tiebreak), *payload)).alias("__first")
-    aggs = (fn.flag_aggregates(spec) if with_flags else []) + [first]
+    extra = extra or {}
+    aggs = (fn.flag_aggregates(spec) if with_flags else []) + [first] + [c.alias(k) for k, c in extra.items()]
     per_user = fn.non_null_users(events, spec).groupBy(spec.user_col).agg(*aggs)
     flags = [fn.flag(i) for i in range(spec.n_steps)] if with_flags else []
     return per_user.select(
@@ -71,6 +72,7 @@ def user_facts(events: DataFrame, spec: FunnelSpec, attributes: Sequence[str] |
         F.col("__first.__step").alias("first_step_name"),
         F.col("__first.__time").alias("first_event_time"),
         *[F.col(f"__first.{_attr(i)}").alias(a) for i, a in enumerate(attributes)],
+        *extra.keys(),
     )
 
 
