@@ -89,3 +89,19 @@ def whole_seconds_between(later, earlier) -> Column:
     """``later - earlier`` in whole seconds, rounded down."""
     diff = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))
     return F.floor(diff / F.lit(MICROS_PER_SECOND)).cast("bigint")
+
+
+def iso_utc_text(ts) -> Column:
+    """``YYYY-MM-DDTHH:MM:SS`` text of an instant in UTC, whatever the session time zone."""
+    micros = F.unix_micros(_col(ts))
+    day = F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
+    secs = F.floor(F.pmod(micros, F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_SECOND)).cast("int")
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_from_unix_date(day).cast("string"), F.lit("T"),
+        two(F.floor(secs / 3600)), F.lit(":"), two(F.floor(F.pmod(secs, F.lit(3600)) / 60)), F.lit(":"),
+        two(F.pmod(secs, F.lit(60))),
+    )
