@@ -26,7 +26,7 @@ def _events_and_spec(spark: SparkSession, base_dir: str, funnel_id: int = STANDA
     return read_events(spark, base_dir), definition(spark, base_dir, funnel_id, **overrides)
 
 
-def scan_for(spark: SparkSession, base_dir: str, funnel_id: int = STANDARD_FUNNEL, **overrides):
+def _scan_for(spark: SparkSession, base_dir: str, funnel_id: int = STANDARD_FUNNEL, **overrides):
     events, spec = _events_and_spec(spark, base_dir, funnel_id, **overrides)
     return events, sg.SegmentScan(events, spec)
 
@@ -90,7 +90,7 @@ def tag_events_with_segment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, scan = scan_for(spark, base_dir)
+    _, scan = _scan_for(spark, base_dir)
     return scan.segment_sizes()
 
 
@@ -106,34 +106,34 @@ def small_segment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, scan = scan_for(spark, base_dir)
+    _, scan = _scan_for(spark, base_dir)
     return dv.segment_deltas(scan)
 
 
 def divergent_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, scan = scan_for(spark, base_dir)
+    _, scan = _scan_for(spark, base_dir)
     return dv.divergent_segments(scan)
 
 
 def divergent_steps(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, scan = scan_for(spark, base_dir)
+    _, scan = _scan_for(spark, base_dir)
     return dv.divergent_steps(scan).select(*dv.STEP_DIVERGENCE_COLUMNS)
 
 
 def funnel_summary_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, scan = scan_for(spark, base_dir)
+    _, scan = _scan_for(spark, base_dir)
     return scan.summary_by_segment()
 
 
 def biggest_drop_off_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, scan = scan_for(spark, base_dir)
+    _, scan = _scan_for(spark, base_dir)
     steps = scan.segment_steps()
     return fn.biggest_drop_off(steps, scan.spec, sg.SEGMENT_KEYS).select(
         "segment_column", "segment_value", "step_index", "step_name", "drop_off")
 
 
 def high_drop_off_steps_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, scan = scan_for(spark, base_dir)
+    _, scan = _scan_for(spark, base_dir)
     steps = scan.segment_steps()
     return fn.high_drop_off_steps(steps, scan.spec, sg.SEGMENT_KEYS).select(
         "segment_column", "segment_value", "step_index", "step_name", "drop_off", "is_biggest")
@@ -141,20 +141,20 @@ def high_drop_off_steps_by_segment(spark: SparkSession, base_dir: str) -> DataFr
 
 def segment_funnels_all_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Definition 10: every segment of five attributes, one high-cardinality, gated at 10."""
-    _, scan = scan_for(spark, base_dir, 10)
+    _, scan = _scan_for(spark, base_dir, 10)
     return scan.segment_steps().select(
         "segment_column", "segment_value", "step_index", "step_name", "users_reached", "users_continued",
         "step_conversion", "drop_off", "total_users", "end_to_end_conversion")
 
 
 def segment_step_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, scan = scan_for(spark, base_dir)
+    _, scan = _scan_for(spark, base_dir)
     return dv.segment_step_deltas(scan)
 
 
 def analyze_findings(spark: SparkSession, base_dir: str, funnel_id: int = STANDARD_FUNNEL) -> DataFrame:
     """The nested findings record of one saved funnel definition."""
-    events, scan = scan_for(spark, base_dir, funnel_id)
+    events, scan = _scan_for(spark, base_dir, funnel_id)
     return fd.build_findings(events, scan)
 
 
