@@ -179,3 +179,11 @@ def funnel_by_profile_segment(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_event_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     events, spec, _ = _load(spark, base_dir)
     return pr.profile_event_mismatch(events, read_profiles(spark, base_dir), spec, FIRST_TOUCH_ATTRIBUTES)
+
+
+def conversion_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out users' modelled chance of reaching the last step from first-touch attributes."""
+    from funnelcast.operators import propensity
+
+    events, spec, _ = _load(spark, base_dir)
+    return propensity.conversion_propensity(events, spec, FIRST_TOUCH_ATTRIBUTES).select(spec.user_col, "score")
