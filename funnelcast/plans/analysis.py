@@ -171,3 +171,8 @@ def write_findings_json(findings: DataFrame, path: str) -> DataFrame:
 def sink_findings_json(spark: SparkSession, base_dir: str, funnel_id: int = STANDARD_FUNNEL) -> DataFrame:
     """Findings of the standard funnel as a JSON document written to the work folder."""
     return write_findings_json(analyze_findings(spark, base_dir, funnel_id), fresh_path(spark, "findings-json"))
+
+
+def diagnosis_report(spark: SparkSession, base_dir: str, funnel_id: int = STANDARD_FUNNEL) -> DataFrame:
+    """The markdown readout of the standard funnel's findings."""
+    return fd.diagnosis_markdown(analyze_findings(spark, base_dir, funnel_id))

@@ -187,3 +187,12 @@ def conversion_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame
 
     events, spec, _ = _load(spark, base_dir)
     return propensity.conversion_propensity(events, spec, FIRST_TOUCH_ATTRIBUTES).select(spec.user_col, "score")
+
+
+def bootstrap_delta_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """95% Poisson-bootstrap intervals (200 replicates) of each divergent segment's end-to-end gap."""
+    from funnelcast.operators import bootstrap
+    from funnelcast.operators.segments import SegmentScan
+
+    events, spec, attrs = _load(spark, base_dir)
+    return bootstrap.bootstrap_delta_intervals(SegmentScan(events, spec, attrs))
