@@ -19,8 +19,6 @@ from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 # Accepted client-time text: date, T or one space, time, optional 1-6 digit
 # fraction, optional Z or +-HH:MM offset.
 ISO_EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
-_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -32,14 +30,16 @@ def _col(c) -> Column:
 
 
 def parse_event_time(text) -> Column:
-    """Strictly parse ISO client-time text into a UTC timestamp (null if invalid)."""
+    """Strictly parse ISO client-time text into a UTC timestamp (null if invalid).
+
+    The pattern check enforces the accepted form; the cast then rejects
+    impossible dates and times. Text without an offset gets ``Z`` so the
+    result does not depend on the session time zone.
+    """
     s = _col(text)
-    normalized = F.regexp_replace(s, " ", "T")
-    with_offset = F.when(s.rlike(_OFFSET_SUFFIX), normalized).otherwise(F.concat(normalized, F.lit("Z")))
-    return F.when(
-        s.rlike(ISO_EVENT_TIME_PATTERN),
-        F.try_to_timestamp(with_offset, F.lit(_PARSE_FORMAT)),
-    ).cast(TimestampType())
+    has_offset = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    utc_text = F.when(has_offset, s).otherwise(F.concat(s, F.lit("Z")))
+    return F.when(s.rlike(ISO_EVENT_TIME_PATTERN), utc_text.try_cast(TimestampType()))
 
 
 def parse_status(text, parsed) -> Column:

@@ -58,13 +58,15 @@ def user_facts(events: DataFrame, spec: FunnelSpec, attributes: Sequence[str] |
     first_event_time, then one column per attribute under its own name.
     """
     attributes = list(spec.resolve_attributes(events) if attributes is None else attributes)
-    time = event_time_of(events, spec.time_col)
     tiebreak = F.col(spec.tiebreak_col) if spec.tiebreak_col and spec.tiebreak_col in events.columns else None
+    # The parsed time is projected once per row, before the aggregation uses it twice.
+    timed = fn.non_null_users(events, spec).withColumn("__event_time", event_time_of(events, spec.time_col))
+    time = F.col("__event_time")
     payload = [F.col(spec.step_col).alias("__step")] + [F.col(a).alias(_attr(i)) for i, a in enumerate(attributes)]
     first = F.min(F.struct(*first_touch_order(time, tiebreak), *payload)).alias("__first")
     extra = extra or {}
     aggs = (fn.flag_aggregates(spec) if with_flags else []) + [first] + [c.alias(k) for k, c in extra.items()]
-    per_user = fn.non_null_users(events, spec).groupBy(spec.user_col).agg(*aggs)
+    per_user = timed.groupBy(spec.user_col).agg(*aggs)
     flags = [fn.flag(i) for i in range(spec.n_steps)] if with_flags else []
     return per_user.select(
         spec.user_col,
