@@ -188,8 +188,10 @@ def ordered_funnel_window(events: DataFrame, spec: FunnelSpec, window_seconds: i
     base = rows.select(spec.user_col, step_idx.alias("__i"), F.unix_micros("event_time").alias("__us"))
     bucket = F.floor(F.col("__us") / F.lit(w_micros))
     copies = base.select("*", F.explode(F.array(bucket, bucket - 1)).alias("__bucket"))
-    part = Window.partitionBy(spec.user_col, "__bucket").orderBy("__us").rangeBetween(
-        Window.currentRow, Window.unboundedFollowing)
+    # "Rows at or after this one" as a running frame over descending time: Spark
+    # evaluates running frames incrementally, an unbounded-following frame per row.
+    part = Window.partitionBy(spec.user_col, "__bucket").orderBy(F.col("__us").desc()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
     # __c{k}_{i} on a row of step i: greedy completion time of step k from this row.
     df = copies
     for k in range(1, n):
