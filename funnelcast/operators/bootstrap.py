@@ -47,6 +47,7 @@ def poisson_one(u: Column) -> Column:
 def bootstrap_delta_intervals(scan: SegmentScan, replicates: int = DEFAULT_REPLICATES, seed: int = 42,
                               level: float = DEFAULT_LEVEL) -> DataFrame:
     """Per divergent segment: the observed gap, bootstrap standard error and percentile interval."""
+    scan.materialize(facts=True)
     spec = scan.spec
     divergent = dv.divergent_segments(scan)
     keys = divergent.select("segment_column", "segment_value", "rank", "end_to_end_delta_pp")

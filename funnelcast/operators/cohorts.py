@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
@@ -59,7 +59,12 @@ def _overall_totals(facts: DataFrame, spec: FunnelSpec) -> DataFrame:
 
 
 def segment_pair_deltas(events: DataFrame, spec: FunnelSpec, attributes: Sequence[str], min_size: int) -> DataFrame:
-    """End-to-end conversion of crossed segments of every attribute pair, against the population."""
+    """End-to-end conversion of crossed segments of every attribute pair, against the population.
+
+    Each user contributes one row per attribute pair plus one population
+    row; one aggregation counts both, and a window over the gated pairs
+    attaches the population rate.
+    """
     facts = user_facts(events, spec, attributes)
     pairs = list(itertools.combinations(range(len(attributes)), 2))
     if not pairs:
@@ -67,21 +72,27 @@ def segment_pair_deltas(events: DataFrame, spec: FunnelSpec, attributes: Sequenc
             [], "attribute_a string, value_a string, attribute_b string, value_b string, segment_n bigint, "
                 "segment_end_to_end double, delta double")
     r0, rl = _first_last(spec)
-    entries = [
-        F.struct(F.lit(attributes[a]).alias("attribute_a"), F.col(attributes[a]).cast("string").alias("value_a"),
+    none = F.lit(None).cast("string")
+    entries = [F.struct(F.lit(True).alias("__all"), none.alias("attribute_a"), none.alias("value_a"),
+                        none.alias("attribute_b"), none.alias("value_b"))]
+    entries += [
+        F.struct(F.lit(False).alias("__all"),
+                 F.lit(attributes[a]).alias("attribute_a"), F.col(attributes[a]).cast("string").alias("value_a"),
                  F.lit(attributes[b]).alias("attribute_b"), F.col(attributes[b]).cast("string").alias("value_b"))
         for a, b in pairs
     ]
     exploded = facts.select(r0.alias("__f"), rl.alias("__l"), F.inline(F.array(*entries))).where(
-        F.col("value_a").isNotNull() & F.col("value_b").isNotNull())
-    counts = exploded.groupBy("attribute_a", "value_a", "attribute_b", "value_b").agg(
+        F.col("__all") | (F.col("value_a").isNotNull() & F.col("value_b").isNotNull()))
+    counts = exploded.groupBy("__all", "attribute_a", "value_a", "attribute_b", "value_b").agg(
         F.count_if("__f").alias("segment_n"), F.count_if("__l").alias("__last"))
-    gated = counts.where(F.col("segment_n") >= F.lit(max(int(min_size), 1)))
-    overall = _overall_totals(facts, spec).select("overall_end_to_end")
+    rows = counts.where(F.col("__all") | (F.col("segment_n") >= F.lit(max(int(min_size), 1))))
     rate = ratio_or_zero("__last", "segment_n")
-    return gated.crossJoin(F.broadcast(overall)).select(
-        "attribute_a", "value_a", "attribute_b", "value_b", "segment_n", rate.alias("segment_end_to_end"),
-        (rate - F.col("overall_end_to_end")).alias("delta"))
+    whole = Window.partitionBy()
+    population = F.max(F.when(F.col("__all"), rate)).over(whole)
+    with_population = rows.select("*", rate.alias("segment_end_to_end"), population.alias("__overall"))
+    return with_population.where(~F.col("__all")).select(
+        "attribute_a", "value_a", "attribute_b", "value_b", "segment_n", "segment_end_to_end",
+        (F.col("segment_end_to_end") - F.col("__overall")).alias("delta"))
 
 
 @pandas_udf(DoubleType())
@@ -94,19 +105,25 @@ def segment_significance_ztest(events: DataFrame, spec: FunnelSpec, attributes:
                                min_size: int, alpha: float = 0.05) -> DataFrame:
     """Two-proportion z-test of each gated segment against everyone else, Bonferroni-corrected.
 
-    x counts first-step users who also have a last-step row. The normal tail
-    probability runs in a vectorized pandas function over the gated segments
-    only (one row per segment), since Spark has no built-in normal CDF.
+    x counts first-step users who also have a last-step row. The population
+    row comes from the same aggregation (attribute index -1) and is attached
+    with a window over the gated rows. The normal tail probability runs in a
+    vectorized pandas function over the gated segments only (one row each),
+    since Spark has no built-in normal CDF.
     """
     facts = user_facts(events, spec, attributes)
     r0, rl = _first_last(spec)
-    members = segment_memberships(facts, spec, attributes, include_overall=False)
-    counts = members.groupBy(*SEGMENT_KEYS).agg(
-        F.count_if(r0).alias("n1"), F.count_if(r0 & rl).alias("x1"))
-    gated = counts.where(F.col("n1") >= F.lit(max(int(min_size), 1)))
-    overall = _overall_totals(facts, spec).select("__n_all", "__x_all")
-    m = gated.agg(F.count(F.lit(1)).alias("__m"))
-    t = gated.crossJoin(F.broadcast(overall)).crossJoin(F.broadcast(m)).select(
+    members = segment_memberships(facts, spec, attributes)
+    counts = members.groupBy(*SEGMENT_KEYS).agg(F.count_if(r0).alias("n1"), F.count_if(r0 & rl).alias("x1"))
+    is_all = F.col("__attr_index") == F.lit(OVERALL_INDEX)
+    rows = counts.where(is_all | (F.col("n1") >= F.lit(max(int(min_size), 1))))
+    whole = Window.partitionBy()
+    t = rows.select(
+        "*",
+        fn.guard_total(F.max(F.when(is_all, F.col("n1"))).over(whole), spec).alias("__n_all"),
+        F.max(F.when(is_all, F.col("x1"))).over(whole).alias("__x_all"),
+        F.count(F.when(~is_all, F.lit(1))).over(whole).alias("__m"),
+    ).where(~is_all).select(
         "segment_column", "segment_value", "n1", "x1",
         (F.col("__n_all") - F.col("n1")).alias("n2"), (F.col("__x_all") - F.col("x1")).alias("x2"), "__m")
     pooled = ratio_or_null(F.col("x1") + F.col("x2"), F.col("n1") + F.col("n2"))
@@ -205,7 +222,8 @@ def divergence_by_week(events: DataFrame, spec: FunnelSpec, attributes: Sequence
 
     A user's cohort is the Monday (UTC) of their earliest timed first-step
     row. Segments are first-touch values; the per-cohort population row and
-    every segment aggregate in the same pass.
+    every segment aggregate in the same pass, and a window per cohort over
+    its gated rows attaches the cohort rate.
     """
     t = event_time_of(events, spec.time_col)
     entry = F.min(F.when(F.col(spec.step_col) == F.lit(spec.first_step), t))
@@ -215,12 +233,12 @@ def divergence_by_week(events: DataFrame, spec: FunnelSpec, attributes: Sequence
     r0, rl = _first_last(spec)
     counts = members.groupBy("week_start", *SEGMENT_KEYS).agg(
         F.count_if(r0).alias("segment_n"), F.count_if(rl).alias("__last"))
-    cohort = counts.where(F.col("__attr_index") == F.lit(OVERALL_INDEX)).select(
-        "week_start", ratio_or_zero("__last", "segment_n").alias("cohort_end_to_end"))
-    segs = counts.where((F.col("__attr_index") >= 0) & (F.col("segment_n") >= F.lit(max(int(min_size), 1))))
-    joined = segs.join(cohort, "week_start").withColumn(
-        "segment_end_to_end", ratio_or_zero("__last", "segment_n")).withColumn(
-        "delta", F.col("segment_end_to_end") - F.col("cohort_end_to_end"))
+    is_cohort = F.col("__attr_index") == F.lit(OVERALL_INDEX)
+    rows = counts.where(is_cohort | (F.col("segment_n") >= F.lit(max(int(min_size), 1))))
+    rate = ratio_or_zero("__last", "segment_n")
+    cohort_rate = F.max(F.when(is_cohort, rate)).over(Window.partitionBy("week_start"))
+    joined = rows.select("*", rate.alias("segment_end_to_end"), cohort_rate.alias("cohort_end_to_end")) \
+        .where(~is_cohort).withColumn("delta", F.col("segment_end_to_end") - F.col("cohort_end_to_end"))
     return joined.where(F.abs(F.col("delta")) >= F.lit(float(min_delta))).select(
         "week_start", "segment_column", "segment_value", "segment_n", "segment_end_to_end", "cohort_end_to_end",
         "delta", direction("delta").alias("direction"))

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelcast.functions.rates import ratio_or_zero
 from funnelcast.operators import funnel as fn
 from funnelcast.operators.segments import SEGMENT_KEYS, segment_memberships, user_facts
 from funnelcast.spec import FunnelSpec
@@ -51,13 +50,15 @@ def funnel_by_profile_segment(events: DataFrame, profiles: DataFrame, spec: Funn
     facts = flags.join(current, flags[spec.user_col] == current["user_id"], "left").drop(current["user_id"])
     members = segment_memberships(facts, spec, list(attributes))
     counts = fn.funnel_counts(members, spec, SEGMENT_KEYS)
-    overall = counts.where(F.col("__attr_index") == -1).select(
-        fn.guard_total(F.col(fn.reached(0)), spec).alias("__n"), fn.end_to_end(spec).alias("__overall"))
-    gated = counts.where((F.col("__attr_index") >= 0) & (F.col(fn.reached(0)) >= F.lit(max(int(min_size), 1))))
-    return gated.crossJoin(F.broadcast(overall)).select(
-        "segment_column", "segment_value", F.col(fn.reached(0)).alias("total_users"),
-        fn.end_to_end(spec).alias("end_to_end_conversion"),
-        (fn.end_to_end(spec) - F.col("__overall")).alias("delta"))
+    is_all = F.col("__attr_index") == F.lit(-1)
+    rows = counts.where(is_all | (F.col(fn.reached(0)) >= F.lit(max(int(min_size), 1))))
+    whole = Window.partitionBy()
+    rate = fn.end_to_end(spec)
+    with_population = rows.select(
+        "*", rate.alias("end_to_end_conversion"), F.max(F.when(is_all, rate)).over(whole).alias("__overall"))
+    return with_population.where(~is_all).select(
+        "segment_column", "segment_value", F.col(fn.reached(0)).alias("total_users"), "end_to_end_conversion",
+        (F.col("end_to_end_conversion") - F.col("__overall")).alias("delta"))
 
 
 def profile_event_mismatch(events: DataFrame, profiles: DataFrame, spec: FunnelSpec,
@@ -79,7 +80,3 @@ def profile_event_mismatch(events: DataFrame, profiles: DataFrame, spec: FunnelS
                  F.col(f"__diff{i}").alias("users_differing"), F.col("__without").alias("users_without_profile"))
         for i, a in enumerate(attributes)])))
 
-
-def mismatch_share(report: DataFrame) -> DataFrame:
-    """Adds the share of compared users whose values differ."""
-    return report.withColumn("share_differing", ratio_or_zero("users_differing", "users_compared"))

@@ -166,6 +166,22 @@ class SegmentScan:
         self.facts = facts if facts is not None else user_facts(events, spec, self.attributes)
         self.counts = segment_counts(self.facts, spec, self.attributes)
 
+    def materialize(self, facts: bool = False) -> "SegmentScan":
+        """Checkpoint the segment counts (and optionally the per-user facts) to the shared folder.
+
+        For jobs that derive several outputs from one scan: every output then
+        reads the checkpointed rows instead of re-running the user
+        aggregation once per output.
+        """
+        from funnelcast.session import work_root
+
+        work_root(self.facts.sparkSession)
+        if facts:
+            self.facts = self.facts.checkpoint(eager=True)
+            self.counts = segment_counts(self.facts, self.spec, self.attributes)
+        self.counts = self.counts.checkpoint(eager=True)
+        return self
+
     @property
     def overall(self) -> DataFrame:
         """The single population row (attribute index -1)."""

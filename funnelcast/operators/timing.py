@@ -80,15 +80,19 @@ def weekly_cohort_steps(events: DataFrame, spec: FunnelSpec) -> DataFrame:
 
 
 def weekly_funnel_comparison(events: DataFrame, spec: FunnelSpec) -> DataFrame:
-    """Each weekly cohort's step conversion beside the immediately preceding week's cohort."""
+    """Each weekly cohort's step conversion beside the immediately preceding week's cohort.
+
+    The previous cohort comes from a lag over weeks per step (a step has one
+    row per cohort week); it counts only when it is exactly seven days earlier.
+    """
     steps = weekly_cohort_steps(events, spec)
-    prev = steps.select(
-        F.date_add("week_start", 7).alias("week_start"), "step_index",
-        F.col("step_conversion").alias("prev_step_conversion"))
-    return steps.join(prev, ["week_start", "step_index"], "left").select(
-        "week_start", "step_index", "step_name", "users_reached", "step_conversion", "prev_step_conversion",
-        (F.col("step_conversion") - F.col("prev_step_conversion")).alias("change"),
-    )
+    w = Window.partitionBy("step_index").orderBy("week_start")
+    prev_week = F.lag("week_start").over(w)
+    prev = F.when(prev_week == F.date_sub("week_start", 7), F.lag("step_conversion").over(w))
+    return steps.select(
+        "week_start", "step_index", "step_name", "users_reached", "step_conversion",
+        prev.alias("prev_step_conversion"),
+    ).withColumn("change", F.col("step_conversion") - F.col("prev_step_conversion"))
 
 
 def first_step_gaps(events: DataFrame, spec: FunnelSpec) -> DataFrame:
@@ -113,29 +117,28 @@ def exact_lower_quantile(values: DataFrame, group_col: str, value_col: str, q: f
                          accuracy: int = 1_000_000, margin: float = 1e-4) -> DataFrame:
     """Per group, the smallest value with at least a fraction q of the values at or below it.
 
-    Exact without gathering a group's values in one task: an approximate
-    quantile sketch brackets the target rank within +-margin, the values
-    below the bracket are only counted, and the values inside it (about
-    2 * margin of the group, summarized per distinct value) are ranked
-    exactly with a running sum.
+    Exact without gathering a group's values in one task, in two passes over
+    ``values`` (pass a checkpointed frame so it is not recomputed). Pass 1:
+    a quantile sketch brackets the target rank within +-margin. Pass 2: one
+    aggregation counts the values below the bracket and summarizes the
+    values inside it (about 2 * margin of the group) per distinct value,
+    which a running sum then ranks exactly.
     """
     stats = values.groupBy(group_col).agg(
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx(value_col, [max(q - margin, 0.0), min(q + margin, 1.0)], accuracy).alias("__b"),
-    ).select(group_col, "__n", F.ceil(F.lit(q) * F.col("__n")).cast("bigint").alias("__k"),
+    ).select(group_col, F.ceil(F.lit(q) * F.col("__n")).cast("bigint").alias("__k"),
              F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"))
-    tagged = values.join(F.broadcast(stats), group_col)
     v = F.col(value_col)
-    below = tagged.where(v < F.col("__lo")).groupBy(group_col).agg(F.count(F.lit(1)).alias("__below"))
-    band = (
-        tagged.where((v >= F.col("__lo")) & (v <= F.col("__hi")))
-        .groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("__c"))
-        .join(F.broadcast(stats.select(group_col, "__k")), group_col)
-        .join(F.broadcast(below), group_col, "left")
-    )
-    w = Window.partitionBy(group_col).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = band.withColumn("__cum", F.coalesce("__below", F.lit(0)) + F.sum("__c").over(w))
-    return ranked.where(F.col("__cum") >= F.col("__k")).groupBy(group_col).agg(F.min(value_col).alias("quantile"))
+    in_band = (v >= F.col("__lo")) & (v <= F.col("__hi"))
+    summary = values.join(F.broadcast(stats), group_col).groupBy(
+        group_col, "__k", F.when(in_band, v).alias("__band")).agg(
+        F.count_if(v < F.col("__lo")).alias("__below"), F.count(F.lit(1)).alias("__c"))
+    by_group = Window.partitionBy(group_col)
+    ranked = summary.withColumn("__below_all", F.sum("__below").over(by_group)).where(F.col("__band").isNotNull())
+    running = Window.partitionBy(group_col).orderBy("__band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranked.withColumn("__cum", F.col("__below_all") + F.sum("__c").over(running))
+    return ranked.where(F.col("__cum") >= F.col("__k")).groupBy(group_col).agg(F.min("__band").alias("quantile"))
 
 
 def _steps_frame(spark, spec: FunnelSpec, non_terminal: bool = True) -> DataFrame:
@@ -145,7 +148,11 @@ def _steps_frame(spark, spec: FunnelSpec, non_terminal: bool = True) -> DataFram
 
 def step_time_to_next(events: DataFrame, spec: FunnelSpec) -> DataFrame:
     """Per non-terminal step: users with a gap to the next step, exact lower median and mean (seconds)."""
-    gaps = first_step_gaps(events, spec)
+    from funnelcast.session import work_root
+
+    work_root(events.sparkSession)
+    # Gaps are read three times (counts, sketch, exact rank); checkpoint them once.
+    gaps = first_step_gaps(events, spec).checkpoint(eager=True)
     stats = gaps.groupBy("step_index").agg(F.count(F.lit(1)).alias("users"), F.avg("gap").alias("mean_seconds"))
     median = exact_lower_quantile(gaps, "step_index", "gap", 0.5).withColumnRenamed("quantile", "median_seconds")
     steps = _steps_frame(events.sparkSession, spec)
