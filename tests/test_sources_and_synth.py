@@ -84,3 +84,53 @@ def test_generated_attribute_shares(spark):
     share = {r.device: r["count"] / n for r in profiles.groupBy("device").count().collect()}
     bound = 4 * (0.45 * 0.55 / n) ** 0.5
     assert share["desktop"] == pytest.approx(0.45, abs=bound)
+
+
+def test_assigned_profiles_follow_the_weights(spark, sf_dir):
+    from funnelcast.plans import synthetic
+
+    profiles = synthetic.assign_user_profiles(spark, sf_dir)
+    n = profiles.count()
+    assert n == profiles.select("user_id").distinct().count()
+    weights = {"device": dict(zip(*synth.DEVICES)), "acquisition_source": dict(zip(*synth.ACQUISITION_SOURCES)),
+               "country_code": dict(zip(*synth.COUNTRY_CODES)), "signup_week": {w: 0.25 for w in range(4)}}
+    for attr, w in weights.items():
+        shares = {r[attr]: r["count"] / n for r in profiles.groupBy(attr).count().collect()}
+        for value, p in w.items():
+            assert abs(shares.get(value, 0.0) - p) <= 4 * (p * (1 - p) / n) ** 0.5, (attr, value)
+    # Independence: the joint share of two attributes is the product of the margins.
+    joint = profiles.where((F.col("device") == "mobile") & (F.col("country_code") == "US")).count() / n
+    p = 0.55 * 0.60
+    assert abs(joint - p) <= 4 * (p * (1 - p) / n) ** 0.5
+    other = synth.assign_user_profiles(spark.read.parquet(f"{sf_dir}/user_profiles.parquet"), "user_id", seed=7)
+    assert other.join(profiles, ["user_id", "device", "acquisition_source", "country_code", "signup_week"]).count() < n
+
+
+def test_generated_journeys_follow_their_probabilities(spark, sf_dir):
+    from funnelcast.plans import synthetic
+
+    events = synthetic.generate_funnel_events(spark, sf_dir)
+    probs = synthetic.score_step_probabilities(spark, sf_dir)
+    users = events.where(F.col("step_name") == "visit_landing").count()
+    expected = {0: float(users)}
+    cumulative = probs.groupBy("user_id").pivot("step_index", [1, 2, 3, 4, 5]).agg(F.first("probability"))
+    prod = F.lit(1.0)
+    sums = []
+    for k in range(1, 6):
+        prod = prod * F.col(str(k))
+        sums.append(F.sum(prod).alias(str(k)))
+    row = cumulative.agg(*sums).collect()[0]
+    for k in range(1, 6):
+        expected[k] = row[str(k)]
+    from funnelcast.sources.tables import definition
+
+    steps = definition(spark, sf_dir, 1).steps
+    counts = {r.step_name: r["count"] for r in events.groupBy("step_name").count().collect()}
+    for k, s in enumerate(steps):
+        mean = expected[k]
+        assert abs(counts.get(s, 0) - mean) <= 4 * max(mean, 1.0) ** 0.5 + 1, s
+    delays = events.groupBy("user_id").agg(
+        (F.max(F.unix_seconds("event_time")) - F.min(F.unix_seconds("event_time"))).alias("span"),
+        F.count(F.lit(1)).alias("n"))
+    bad = delays.where(F.col("span") > (F.col("n") - 1) * 300).count()
+    assert bad == 0
