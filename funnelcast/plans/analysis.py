@@ -165,7 +165,7 @@ def write_findings_json(findings: DataFrame, path: str) -> DataFrame:
     """
     fd.findings_json(findings).coalesce(1).write.mode("overwrite").text(path)
     spark = findings.sparkSession
-    return spark.read.option("wholetext", "true").text(path).select(F.col("value").alias("document"))
+    return spark.read.text(path, wholetext=True).select(F.regexp_replace("value", "\n$", "").alias("document"))
 
 
 def sink_findings_json(spark: SparkSession, base_dir: str, funnel_id: int = STANDARD_FUNNEL) -> DataFrame:

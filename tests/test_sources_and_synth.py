@@ -134,3 +134,25 @@ def test_generated_journeys_follow_their_probabilities(spark, sf_dir):
         F.count(F.lit(1)).alias("n"))
     bad = delays.where(F.col("span") > (F.col("n") - 1) * 300).count()
     assert bad == 0
+
+
+def test_csv_files_on_disk_load_by_their_own_headers(spark, tmp_path):
+    from funnelcast.plans import io
+
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    # Made-up export files: different headers, a BOM, CRLF endings, a quoted comma, a short line.
+    (folder / "a.csv").write_text("\ufeffuser_id,step_name,timestamp\r\n007,a,2026-01-01T00:00:00\r\nu2,b,bad\r\n",
+                                  encoding="utf-8")
+    (folder / "b.csv").write_text('timestamp,user_id,step_name,device\n2026-01-01 00:00:01Z,u3,c,"tab, let"\nu4\n',
+                                  encoding="utf-8")
+    lines = csv_lines.read_csv_export_files(spark, str(folder))
+    got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in lines.collect()}
+    assert got[("a.csv", 2)] == "007,a,2026-01-01T00:00:00" and got[("b.csv", 3)] == "u4"
+    assert len(got) == 6
+    table = io.load_csv_folder(spark, str(folder), str(tmp_path / "table"), str(tmp_path / "quarantine"))
+    rows = {r.user_id: r for r in table.collect()}
+    assert set(rows) == {"007", "u2", "u3"}
+    assert rows["u3"].device == "tab, let" and rows["u3"].event_time is not None and rows["u2"].event_time is None
+    bad = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert [(r.line_no, r.reason) for r in bad] == [(3, "field_count")]
