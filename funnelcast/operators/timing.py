@@ -17,6 +17,8 @@ from funnelcast.operators import funnel as fn
 from funnelcast.spec import FunnelSpec
 
 ORDERED_WINDOW_SECONDS = 86_400
+# Time bucket splitting a user's rows for the ordered funnel (five minutes).
+ORDERED_BUCKET_SECONDS = 300
 
 
 def timed_funnel_rows(events: DataFrame, spec: FunnelSpec) -> DataFrame:
@@ -171,50 +173,55 @@ def step_latency_quantiles_approx(events: DataFrame, spec: FunnelSpec, accuracy:
         F.col("__q")[2].alias("p99_seconds"))
 
 
-def ordered_funnel_window(events: DataFrame, spec: FunnelSpec, window_seconds: int = ORDERED_WINDOW_SECONDS) -> DataFrame:
+def ordered_funnel_window(events: DataFrame, spec: FunnelSpec, window_seconds: int = ORDERED_WINDOW_SECONDS,
+                          bucket_seconds: int = ORDERED_BUCKET_SECONDS) -> DataFrame:
     """Strictly ordered funnel: users passing s0..sk at non-decreasing times within a window of s0.
 
     For a start row at t0 the greedy chain (earliest s1 at or after t0, then
     the earliest s2 at or after that, ...) reaches each step as early as
     possible, so a user reaches step k in order exactly when some start's
-    greedy time for k is within the window. Chains are computed backwards
-    with "minimum over the following rows" windows: for a row of step i, the
-    greedy completion time of step k equals the minimum, over rows of step
-    i+1 at or after it, of their own completion time (it is monotone in
-    time).
-
-    Rows are grouped by (user, window-sized time bucket) with each row also
-    copied into the previous bucket, so every chain starting in a bucket is
-    seen whole; a heavy user's rows are split across buckets instead of one
-    task taking all of them.
+    greedy time for k is within the window. Chains are computed backwards,
+    one step per level: on a row of step i, the greedy completion time of
+    step k is the minimum, over rows of step i+1 at or after it, of their
+    own completion time (it is monotone in time).
+
+    "At or after" is split by short time buckets of each user: a running
+    minimum inside the row's (user, bucket) group, and a suffix minimum over
+    the user's later buckets, taken from one aggregated row per (user,
+    bucket). A heavy user's rows are therefore spread over many small groups
+    (one per bucket) instead of one task, and the suffix window holds one row
+    per bucket, bounded by the time span rather than the data volume.
     """
     n = spec.n_steps
+    user = spec.user_col
     w_micros = int(window_seconds) * MICROS_PER_SECOND
+    b_micros = int(bucket_seconds) * MICROS_PER_SECOND
     rows = timed_funnel_rows(events, spec)
     step_idx = F.array_position(F.array(*[F.lit(s) for s in spec.steps]), F.col(spec.step_col)).cast("int") - 1
-    base = rows.select(spec.user_col, step_idx.alias("__i"), F.unix_micros("event_time").alias("__us"))
-    bucket = F.floor(F.col("__us") / F.lit(w_micros))
-    copies = base.select("*", F.explode(F.array(bucket, bucket - 1)).alias("__bucket"))
-    # "Rows at or after this one" as a running frame over descending time: Spark
-    # evaluates running frames incrementally, an unbounded-following frame per row.
-    part = Window.partitionBy(spec.user_col, "__bucket").orderBy(F.col("__us").desc()).rangeBetween(
+    df = rows.select(user, step_idx.alias("__i"), F.unix_micros("event_time").alias("__us")).withColumn(
+        "__b", F.floor(F.col("__us") / F.lit(b_micros)))
+    base = [user, "__i", "__us", "__b"]
+    # Running frame over descending time: "this row and every row at or after it" in the bucket.
+    within = Window.partitionBy(user, "__b").orderBy(F.col("__us").desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    # __c{k}_{i} on a row of step i: greedy completion time of step k from this row.
-    df = copies
-    for k in range(1, n):
-        df = df.withColumn(f"__c{k}_{k}", F.when(F.col("__i") == k, F.col("__us")))
+    later = Window.partitionBy(user).orderBy(F.col("__b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    done: list[int] = []
     for i in range(n - 2, -1, -1):
-        for k in range(i + 1, n):
-            nxt = F.col(f"__c{k}_{i + 1}")
-            if i + 1 == k:
-                follow = F.min(F.when(F.col("__i") == k, F.col("__us"))).over(part)
-            else:
-                follow = F.min(F.when(F.col("__i") == i + 1, nxt)).over(part)
-            df = df.withColumn(f"__c{k}_{i}", F.when(F.col("__i") == i, follow))
-    starts = df.where((F.col("__i") == 0) & (bucket == F.col("__bucket")))
+        ks = list(range(i + 1, n))
+        values = [F.when(F.col("__i") == i + 1, F.col("__us") if k == i + 1 else F.col(f"__d{k}")).alias(f"__v{k}")
+                  for k in ks]
+        df = df.select(*base, *values)
+        df = df.select("*", *[F.min(f"__v{k}").over(within).alias(f"__w{k}") for k in ks])
+        per_bucket = df.groupBy(user, "__b").agg(*[F.min(f"__v{k}").alias(f"__m{k}") for k in ks])
+        suffix = per_bucket.select(user, "__b", *[F.min(f"__m{k}").over(later).alias(f"__s{k}") for k in ks])
+        df = df.join(suffix, [user, "__b"], "left").select(
+            *base, *[F.when(F.col("__i") == i, F.least(f"__w{k}", f"__s{k}")).alias(f"__d{k}") for k in ks])
+        done = ks
+    starts = df.where(F.col("__i") == 0)
     reach = [F.lit(True).alias("__o0")] + [
-        (F.col(f"__c{k}_0") - F.col("__us") <= F.lit(w_micros)).alias(f"__o{k}") for k in range(1, n)]
-    per_user = starts.select(spec.user_col, *reach).groupBy(spec.user_col).agg(*[F.bool_or(F.coalesce(F.col(f"__o{k}"), F.lit(False))).alias(f"__o{k}") for k in range(n)])
+        (F.col(f"__d{k}") - F.col("__us") <= F.lit(w_micros)).alias(f"__o{k}") for k in done]
+    per_user = starts.select(user, *reach).groupBy(user).agg(
+        *[F.bool_or(F.coalesce(F.col(f"__o{k}"), F.lit(False))).alias(f"__o{k}") for k in range(n)])
     totals = per_user.agg(*[F.count_if(F.col(f"__o{k}")).alias(f"__u{k}") for k in range(n)])
     entries = []
     for k, s in enumerate(spec.steps):
