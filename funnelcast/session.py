@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+LOCAL_WORK_KEY = "funnelcast.work.dir"
 
 
 def build_session(app_name: str = "funnelcast", master: str | None = None,
@@ -38,12 +39,14 @@ def work_root(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``. When
     the setting is absent (a local session, as in tests) a private folder is
-    created and registered as the checkpoint folder.
+    created once per session, recorded under ``funnelcast.work.dir`` and
+    registered as the checkpoint folder (the core setting itself cannot be
+    changed on a running session).
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(LOCAL_WORK_KEY, None)
     if not root:
         root = tempfile.mkdtemp(prefix="funnelcast-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+        spark.conf.set(LOCAL_WORK_KEY, root)
     try:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)

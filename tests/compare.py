@@ -31,7 +31,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", round(v, 9))
+        # 12 significant digits: sums of doubles differ in the last bits with summation order.
+        return ("f", float(f"{v:.12g}"))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if isinstance(v, dict):

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -17,8 +16,6 @@ def spark():
 
     session = build_session("funnelcast-tests", master="local[8]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="funnelcast-tests-"))
     yield session
     session.stop()
 
