@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.functions.rates import ratio_or_zero
-from funnelcast.functions.times import (MICROS_PER_SECOND, event_time_of, seconds_between,
+from funnelcast.functions.times import (MICROS_PER_SECOND, event_time_of,
                                         utc_date, utc_week_start)
 from funnelcast.operators import funnel as fn
 from funnelcast.spec import FunnelSpec
@@ -107,12 +107,14 @@ def first_step_gaps(events: DataFrame, spec: FunnelSpec) -> DataFrame:
     per_user = rows.groupBy(spec.user_col).agg(
         *[F.min(F.when(step == F.lit(s), F.col("event_time"))).alias(f"__t{i}") for i, s in enumerate(spec.steps)])
     entries = [
-        F.struct(F.lit(i).alias("step_index"), seconds_between(f"__t{i + 1}", f"__t{i}").alias("gap"))
+        F.struct(F.lit(i).alias("step_index"),
+                 (F.unix_micros(f"__t{i + 1}") - F.unix_micros(f"__t{i}")).alias("gap_micros"))
         for i in range(spec.n_steps - 1)
     ]
     if not entries:
-        return rows.sparkSession.createDataFrame([], "step_index int, gap double")
-    return per_user.select(F.inline(F.array(*entries))).where(F.col("gap") >= 0)
+        return rows.sparkSession.createDataFrame([], "step_index int, gap_micros bigint, gap double")
+    return per_user.select(F.inline(F.array(*entries))).where(F.col("gap_micros") >= 0).withColumn(
+        "gap", F.col("gap_micros") / F.lit(float(MICROS_PER_SECOND)))
 
 
 def exact_lower_quantile(values: DataFrame, group_col: str, value_col: str, q: float = 0.5,
@@ -155,7 +157,11 @@ def step_time_to_next(events: DataFrame, spec: FunnelSpec) -> DataFrame:
     work_root(events.sparkSession)
     # Gaps are read three times (counts, sketch, exact rank); checkpoint them once.
     gaps = first_step_gaps(events, spec).checkpoint(eager=True)
-    stats = gaps.groupBy("step_index").agg(F.count(F.lit(1)).alias("users"), F.avg("gap").alias("mean_seconds"))
+    # The mean sums whole microseconds exactly, so it does not depend on the summation order.
+    total = F.sum(F.col("gap_micros").cast("decimal(38,0)")).cast("double")
+    stats = gaps.groupBy("step_index").agg(
+        F.count(F.lit(1)).alias("users"),
+        (total / F.count(F.lit(1)).cast("double") / F.lit(float(MICROS_PER_SECOND))).alias("mean_seconds"))
     median = exact_lower_quantile(gaps, "step_index", "gap", 0.5).withColumnRenamed("quantile", "median_seconds")
     steps = _steps_frame(events.sparkSession, spec)
     return steps.join(F.broadcast(stats), "step_index", "left").join(F.broadcast(median), "step_index", "left").select(
