@@ -30,18 +30,12 @@ from funnelcast.spec import DEFAULT_SMALL_SEGMENT_THRESHOLD, FunnelSpec
 
 SEGMENT_KEYS = ["__attr_index", "segment_column", "segment_value"]
 OVERALL_INDEX = -1
-FIRST_TOUCH_COLUMNS = ["first_step_name", "first_event_time"]
 
 
 def _attr(i: int) -> str:
     return f"__a{i}"
 
 
-def with_event_time(events: DataFrame, spec: FunnelSpec, name: str = "event_time") -> DataFrame:
-    """Adds the parsed client time (or the timestamp column itself)."""
-    return events.withColumn(name, event_time_of(events, spec.time_col))
-
-
 def first_touch_order(time: Column, tiebreak: Column | None) -> list[Column]:
     """Ordering fields of the first-touch row: timed rows first, then time, then tie-break."""
     fields = [time.isNull().alias("__untimed"), time.alias("__time")]
@@ -195,7 +189,7 @@ class SegmentScan:
         return self.gated.select("segment_column", "segment_value",
                                  F.col(fn.reached(0)).alias("segment_n"))
 
-    def segment_steps(self, all_attributes: bool = True) -> DataFrame:
+    def segment_steps(self) -> DataFrame:
         """Step table of every gated segment with its total and end-to-end rate."""
         counts = with_segment_totals(self.gated, self.spec)
         rows = fn.step_rows(counts, self.spec, SEGMENT_KEYS, keep=["total_users", "end_to_end_conversion"])
