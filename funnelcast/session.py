@@ -17,7 +17,8 @@ def build_session(app_name: str = "funnelcast", master: str | None = None,
 
     UTC session time (dates and hours are reported in UTC), adaptive query
     execution with partition coalescing and skew-join splitting (one
-    placeholder user id can hold a large share of all events), and no UI.
+    placeholder user id can hold a large share of all events), RocksDB for
+    streaming state, and no UI.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +29,9 @@ def build_session(app_name: str = "funnelcast", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Per-user streaming state lives in RocksDB, off the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -156,3 +156,16 @@ def test_csv_files_on_disk_load_by_their_own_headers(spark, tmp_path):
     assert rows["u3"].device == "tab, let" and rows["u3"].event_time is not None and rows["u2"].event_time is None
     bad = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert [(r.line_no, r.reason) for r in bad] == [(3, "field_count")]
+
+
+def test_default_generated_log_meets_its_stated_rates(spark):
+    log = synth.generate_event_log(spark)
+    counts = {r.step_name: r["count"] for r in log.groupBy("step_name").count().collect()}
+    n = counts[synth.GENERATED_STEPS[0]]
+    assert n == synth.DEFAULT_USERS
+    assert abs(counts[synth.GENERATED_STEPS[-1]] / n - 0.1603) <= 0.007
+    # Population rate of each step given the previous one, from the planted rules and the attribute mix.
+    population = [0.705, 0.494, 0.778, 0.6575, 0.9]
+    for i, p in enumerate(population, start=1):
+        prev, cur = counts[synth.GENERATED_STEPS[i - 1]], counts[synth.GENERATED_STEPS[i]]
+        assert abs(cur / prev - p) <= 4 * (p * (1 - p) / prev) ** 0.5, synth.GENERATED_STEPS[i]
