@@ -19,6 +19,8 @@ from funnelcast.spec import FunnelSpec
 ORDERED_WINDOW_SECONDS = 86_400
 # Time bucket splitting a user's rows for the ordered funnel (five minutes).
 ORDERED_BUCKET_SECONDS = 300
+# Users with more funnel rows than this take the bucketed path of the ordered funnel.
+ORDERED_HEAVY_USER_ROWS = 10_000
 
 
 def timed_funnel_rows(events: DataFrame, spec: FunnelSpec) -> DataFrame:
@@ -179,24 +181,54 @@ def step_latency_quantiles_approx(events: DataFrame, spec: FunnelSpec, accuracy:
         F.col("__q")[2].alias("p99_seconds"))
 
 
+def _greedy_levels(df: DataFrame, n: int, user: str, bucketed: bool) -> DataFrame:
+    """Adds __d{k} on rows of step 0: the greedy completion time of step k from that row.
+
+    Levels run backwards from the last step: on a row of step i, the greedy
+    completion time of step k is the minimum, over rows of step i+1 at or
+    after it, of their own completion time (it is monotone in time). "At or
+    after" is a running frame over descending time, which Spark evaluates
+    incrementally. With ``bucketed`` the frame covers the row's (user, time
+    bucket) group only, and the later buckets contribute a suffix minimum
+    from one aggregated row per (user, bucket).
+    """
+    base = [user, "__i", "__us", "__b"]
+    groups = [user, "__b"] if bucketed else [user]
+    within = Window.partitionBy(*groups).orderBy(F.col("__us").desc()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    later = Window.partitionBy(user).orderBy(F.col("__b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    for i in range(n - 2, -1, -1):
+        ks = list(range(i + 1, n))
+        values = [F.when(F.col("__i") == i + 1, F.col("__us") if k == i + 1 else F.col(f"__d{k}")).alias(f"__v{k}")
+                  for k in ks]
+        df = df.select(*base, *values)
+        df = df.select("*", *[F.min(f"__v{k}").over(within).alias(f"__w{k}") for k in ks])
+        if bucketed:
+            per_bucket = df.groupBy(user, "__b").agg(*[F.min(f"__v{k}").alias(f"__m{k}") for k in ks])
+            suffix = per_bucket.select(user, "__b", *[F.min(f"__m{k}").over(later).alias(f"__s{k}") for k in ks])
+            df = df.join(suffix, [user, "__b"], "left")
+            nxt = [F.when(F.col("__i") == i, F.least(f"__w{k}", f"__s{k}")).alias(f"__d{k}") for k in ks]
+        else:
+            nxt = [F.when(F.col("__i") == i, F.col(f"__w{k}")).alias(f"__d{k}") for k in ks]
+        df = df.select(*base, *nxt)
+    return df
+
+
 def ordered_funnel_window(events: DataFrame, spec: FunnelSpec, window_seconds: int = ORDERED_WINDOW_SECONDS,
-                          bucket_seconds: int = ORDERED_BUCKET_SECONDS) -> DataFrame:
+                          bucket_seconds: int = ORDERED_BUCKET_SECONDS,
+                          heavy_user_rows: int = ORDERED_HEAVY_USER_ROWS) -> DataFrame:
     """Strictly ordered funnel: users passing s0..sk at non-decreasing times within a window of s0.
 
     For a start row at t0 the greedy chain (earliest s1 at or after t0, then
     the earliest s2 at or after that, ...) reaches each step as early as
     possible, so a user reaches step k in order exactly when some start's
-    greedy time for k is within the window. Chains are computed backwards,
-    one step per level: on a row of step i, the greedy completion time of
-    step k is the minimum, over rows of step i+1 at or after it, of their
-    own completion time (it is monotone in time).
-
-    "At or after" is split by short time buckets of each user: a running
-    minimum inside the row's (user, bucket) group, and a suffix minimum over
-    the user's later buckets, taken from one aggregated row per (user,
-    bucket). A heavy user's rows are therefore spread over many small groups
-    (one per bucket) instead of one task, and the suffix window holds one row
-    per bucket, bounded by the time span rather than the data volume.
+    greedy time for k is within the window.
+
+    Users with at most ``heavy_user_rows`` funnel rows are chained with
+    windows over each user's rows (one shuffle, no joins). Heavier users,
+    such as a placeholder id, are split into short time buckets so that no
+    task holds all of their rows; the list of heavy users comes from a count
+    per user and is small (at most rows / heavy_user_rows entries).
     """
     n = spec.n_steps
     user = spec.user_col
@@ -206,26 +238,13 @@ def ordered_funnel_window(events: DataFrame, spec: FunnelSpec, window_seconds: i
     step_idx = F.array_position(F.array(*[F.lit(s) for s in spec.steps]), F.col(spec.step_col)).cast("int") - 1
     df = rows.select(user, step_idx.alias("__i"), F.unix_micros("event_time").alias("__us")).withColumn(
         "__b", F.floor(F.col("__us") / F.lit(b_micros)))
-    base = [user, "__i", "__us", "__b"]
-    # Running frame over descending time: "this row and every row at or after it" in the bucket.
-    within = Window.partitionBy(user, "__b").orderBy(F.col("__us").desc()).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    later = Window.partitionBy(user).orderBy(F.col("__b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    done: list[int] = []
-    for i in range(n - 2, -1, -1):
-        ks = list(range(i + 1, n))
-        values = [F.when(F.col("__i") == i + 1, F.col("__us") if k == i + 1 else F.col(f"__d{k}")).alias(f"__v{k}")
-                  for k in ks]
-        df = df.select(*base, *values)
-        df = df.select("*", *[F.min(f"__v{k}").over(within).alias(f"__w{k}") for k in ks])
-        per_bucket = df.groupBy(user, "__b").agg(*[F.min(f"__v{k}").alias(f"__m{k}") for k in ks])
-        suffix = per_bucket.select(user, "__b", *[F.min(f"__m{k}").over(later).alias(f"__s{k}") for k in ks])
-        df = df.join(suffix, [user, "__b"], "left").select(
-            *base, *[F.when(F.col("__i") == i, F.least(f"__w{k}", f"__s{k}")).alias(f"__d{k}") for k in ks])
-        done = ks
-    starts = df.where(F.col("__i") == 0)
+    heavy = df.groupBy(user).agg(F.count(F.lit(1)).alias("__rows")).where(
+        F.col("__rows") > F.lit(int(heavy_user_rows))).select(user)
+    light = _greedy_levels(df.join(heavy, user, "left_anti"), n, user, bucketed=False)
+    hot = _greedy_levels(df.join(heavy, user, "left_semi"), n, user, bucketed=True)
+    starts = light.unionByName(hot).where(F.col("__i") == 0)
     reach = [F.lit(True).alias("__o0")] + [
-        (F.col(f"__d{k}") - F.col("__us") <= F.lit(w_micros)).alias(f"__o{k}") for k in done]
+        (F.col(f"__d{k}") - F.col("__us") <= F.lit(w_micros)).alias(f"__o{k}") for k in range(1, n)]
     per_user = starts.select(user, *reach).groupBy(user).agg(
         *[F.bool_or(F.coalesce(F.col(f"__o{k}"), F.lit(False))).alias(f"__o{k}") for k in range(n)])
     totals = per_user.agg(*[F.count_if(F.col(f"__o{k}")).alias(f"__u{k}") for k in range(n)])

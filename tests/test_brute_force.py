@@ -192,3 +192,13 @@ def test_data_folder_is_not_named_in_library():
         for f in files:
             if f.endswith(".py"):
                 assert "testdata" not in open(os.path.join(folder, f)).read(), f
+
+
+def test_ordered_funnel_paths_agree(spark, sf_dir):
+    from funnelcast.operators import timing
+    from funnelcast.sources.tables import definition, read_events
+
+    events, spec = read_events(spark, sf_dir), definition(spark, sf_dir, 1)
+    results = [sorted(map(tuple, timing.ordered_funnel_window(events, spec, heavy_user_rows=h).collect()))
+               for h in (10 ** 9, 0, 5)]
+    assert results[0] == results[1] == results[2]
