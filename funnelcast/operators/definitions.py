@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.functions.rates import ratio_or_zero
-from funnelcast.operators import funnel as fn
 
 
 def _first_steps(definitions: DataFrame) -> list[str]:

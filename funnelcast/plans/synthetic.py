@@ -9,7 +9,6 @@ shoppers from the folder's ``user_profiles`` table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelcast.operators import divergence as dv
 from funnelcast.operators import profiles as pr
