@@ -3,7 +3,6 @@
 import json
 import os
 
-
 from funnelcast.plans import analysis, io, reports
 from funnelcast.sources.tables import read_raw_lines
 
