@@ -1,14 +1,17 @@
 """Synthetic-data jobs: seeded profiles, planted probabilities, generated journeys.
 
-``generate_event_log`` and ``planted_effect_recovery`` generate the default
-synthetic log (50,000 users, seed 42) and take only the column layout and
-the analysis settings from the folder's tables; the other jobs derive their
-shoppers from the folder's ``user_profiles`` table.
+``generate_event_log`` and ``planted_effect_recovery`` generate a seeded
+synthetic log with as many users as the folder's event table has shoppers,
+and at least 50,000 (the default size), so a load test grows with the data
+it stands in for; they take the column layout and the analysis settings from
+the folder's tables. The other jobs derive their shoppers from the folder's
+``user_profiles`` table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelcast.operators import divergence as dv
 from funnelcast.operators import profiles as pr
@@ -19,6 +22,12 @@ from funnelcast.sources import sinks
 from funnelcast.sources.tables import definition, read_events, read_profiles
 
 
+def generated_users(spark: SparkSession, base_dir: str) -> int:
+    """Users to generate for a folder: its number of shoppers, and at least the default size."""
+    shoppers = read_events(spark, base_dir).agg(F.count_distinct("user_id")).collect()[0][0]
+    return max(synth.DEFAULT_USERS, int(shoppers or 0))
+
+
 def assign_user_profiles(spark: SparkSession, base_dir: str, seed: int = synth.DEFAULT_SEED) -> DataFrame:
     """Seeded weighted attributes for every distinct user id of the profiles table."""
     return synth.assign_user_profiles(read_profiles(spark, base_dir), "user_id", seed)
@@ -48,19 +57,21 @@ def write_generated_log(spark: SparkSession, path: str, n_users: int = synth.DEF
     return sinks.read_events_csv(spark, path, schema or log.schema)
 
 
-def generate_event_log(spark: SparkSession, base_dir: str, n_users: int = synth.DEFAULT_USERS,
+def generate_event_log(spark: SparkSession, base_dir: str, n_users: int | None = None,
                        seed: int = synth.DEFAULT_SEED) -> DataFrame:
     """The generate-data job: synthetic events written as a CSV folder with the event table's column types."""
     events = read_events(spark, base_dir)
+    n_users = generated_users(spark, base_dir) if n_users is None else n_users
     layout = events.select("user_id", "step_name", "timestamp", "device", "acquisition_source",
                            "country_code", "signup_week").schema
     return write_generated_log(spark, fresh_path(spark, "generated-log"), n_users, seed, layout)
 
 
-def planted_effect_recovery(spark: SparkSession, base_dir: str, n_users: int = synth.DEFAULT_USERS,
+def planted_effect_recovery(spark: SparkSession, base_dir: str, n_users: int | None = None,
                             seed: int = synth.DEFAULT_SEED) -> DataFrame:
-    """Divergence scan over the default synthetic log with definition 1's attributes and thresholds."""
+    """Divergence scan over the synthetic log with definition 1's attributes and thresholds."""
     settings = definition(spark, base_dir, 1)
+    n_users = generated_users(spark, base_dir) if n_users is None else n_users
     spec = settings.with_(steps=tuple(synth.GENERATED_STEPS), tiebreak_col=None)
     log = synth.generate_event_log(spark, n_users, seed)
     scan = SegmentScan(log, spec)
