@@ -22,7 +22,7 @@ from funnelcast.sources import sinks
 from funnelcast.sources.tables import definition, read_events, read_profiles
 
 
-def generated_users(spark: SparkSession, base_dir: str) -> int:
+def _generated_users(spark: SparkSession, base_dir: str) -> int:
     """Users to generate for a folder: its number of shoppers, and at least the default size."""
     shoppers = read_events(spark, base_dir).agg(F.count_distinct("user_id")).collect()[0][0]
     return max(synth.DEFAULT_USERS, int(shoppers or 0))
@@ -61,7 +61,7 @@ def generate_event_log(spark: SparkSession, base_dir: str, n_users: int | None =
                        seed: int = synth.DEFAULT_SEED) -> DataFrame:
     """The generate-data job: synthetic events written as a CSV folder with the event table's column types."""
     events = read_events(spark, base_dir)
-    n_users = generated_users(spark, base_dir) if n_users is None else n_users
+    n_users = _generated_users(spark, base_dir) if n_users is None else n_users
     layout = events.select("user_id", "step_name", "timestamp", "device", "acquisition_source",
                            "country_code", "signup_week").schema
     return write_generated_log(spark, fresh_path(spark, "generated-log"), n_users, seed, layout)
@@ -71,7 +71,7 @@ def planted_effect_recovery(spark: SparkSession, base_dir: str, n_users: int | N
                             seed: int = synth.DEFAULT_SEED) -> DataFrame:
     """Divergence scan over the synthetic log with definition 1's attributes and thresholds."""
     settings = definition(spark, base_dir, 1)
-    n_users = generated_users(spark, base_dir) if n_users is None else n_users
+    n_users = _generated_users(spark, base_dir) if n_users is None else n_users
     spec = settings.with_(steps=tuple(synth.GENERATED_STEPS), tiebreak_col=None)
     log = synth.generate_event_log(spark, n_users, seed)
     scan = SegmentScan(log, spec)
