@@ -173,3 +173,38 @@ def test_repeating_events_changes_only_raw_counts(messy):
     single = {r.step_name: r.event_rows for r in fn.step_event_counts(messy, spec).collect()}
     double = {r.step_name: r.event_rows for r in fn.step_event_counts(doubled, spec).collect()}
     assert double == {k: 2 * v for k, v in single.items()}
+
+
+def test_drop_off_ties_go_to_the_earliest_step(spark):
+    # Steps 1 and 2 both lose half of their users: 4 -> 2 -> 1.
+    events = journeys(spark, {"u1": (3, "d"), "u2": (2, "d"), "u3": (1, "d"), "u4": (1, "d")})
+    spec = FunnelSpec(STEPS)
+    steps = fn.funnel_steps(events, spec)
+    drops = [r[3] for r in steps_of(steps)]
+    assert drops[0] == drops[1] == 0.5
+    assert fn.biggest_drop_off(steps, spec).collect()[0].step_name == "step_1"
+
+
+def test_thresholds_are_inclusive_on_unrounded_doubles(spark):
+    # Overall 50 of 100 convert; a: 27 of 50 (0.54), b: 23 of 50 (0.46).
+    # 0.54 - 0.5 is just above 0.04 and 0.46 - 0.5 just above -0.04 in doubles.
+    users = {f"a{i}": (3 if i < 27 else 1, "a") for i in range(50)}
+    users.update({f"b{i}": (3 if i < 23 else 1, "b") for i in range(50)})
+    spec = FunnelSpec(STEPS, attributes=("device",), min_segment_size=50, min_conversion_delta=0.04)
+    segs = dv.divergent_segments(sg.SegmentScan(journeys(spark, users), spec)).collect()
+    assert [(r.segment_value, r.direction) for r in segs] == [("a", "higher")]
+
+
+def test_equal_gaps_rank_by_attribute_order_then_value(spark):
+    rows = []
+    for device, source, converts in [("d1", "s1", True), ("d2", "s2", False)]:
+        for i in range(10):
+            user = f"{device}-{i}"
+            rows.append((user, "step_1", TIMES["step_1"], device, source))
+            if converts:
+                rows += [(user, "step_2", TIMES["step_2"], device, source), (user, "step_3", TIMES["step_3"], device, source)]
+    events = spark.createDataFrame(rows, "user_id string, step_name string, timestamp string, device string, source string")
+    spec = FunnelSpec(STEPS, attributes=("source", "device"), min_segment_size=1)
+    ranked = [(r.rank, r.segment_column, r.segment_value)
+              for r in dv.divergent_segments(sg.SegmentScan(events, spec)).orderBy("rank").collect()]
+    assert ranked == [(1, "source", "s1"), (2, "source", "s2"), (3, "device", "d1"), (4, "device", "d2")]
