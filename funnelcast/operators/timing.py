@@ -270,3 +270,28 @@ def approx_step_reach(events: DataFrame, spec: FunnelSpec, rsd: float = 0.01) ->
         F.struct(F.lit(i).alias("step_index"), F.lit(s).alias("step_name"),
                  F.col(f"__a{i}").cast("bigint").alias("approx_users"))
         for i, s in enumerate(spec.steps)])))
+
+
+def time_to_convert(events: DataFrame, spec: FunnelSpec) -> DataFrame:
+    """Seconds from a user's earliest timed first-step row to their earliest timed last-step row.
+
+    One row: converters counted (both times present, last not before first),
+    the exact lower median and the mean, both in seconds.
+    """
+    from funnelcast.session import work_root
+
+    rows = timed_funnel_rows(events, spec)
+    step = F.col(spec.step_col)
+    per_user = rows.groupBy(spec.user_col).agg(
+        F.min(F.when(step == F.lit(spec.first_step), F.col("event_time"))).alias("__t0"),
+        F.min(F.when(step == F.lit(spec.last_step), F.col("event_time"))).alias("__t1"))
+    work_root(events.sparkSession)
+    gaps = per_user.select(F.lit(0).alias("__g"), (F.unix_micros("__t1") - F.unix_micros("__t0")).alias("gap_micros")) \
+        .where(F.col("gap_micros") >= 0).withColumn("gap", F.col("gap_micros") / F.lit(float(MICROS_PER_SECOND))) \
+        .checkpoint(eager=True)
+    total = F.sum(F.col("gap_micros").cast("decimal(38,0)")).cast("double")
+    stats = gaps.agg(F.count(F.lit(1)).alias("converters"),
+                     (total / F.count(F.lit(1)).cast("double") / F.lit(float(MICROS_PER_SECOND))).alias("mean_seconds"))
+    # A global aggregate gives one row (null median) even when nobody converted.
+    median = exact_lower_quantile(gaps, "__g", "gap", 0.5).agg(F.max("quantile").alias("median_seconds"))
+    return stats.crossJoin(median).select("converters", "median_seconds", "mean_seconds")

@@ -196,3 +196,9 @@ def bootstrap_delta_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
 
     events, spec, attrs = _load(spark, base_dir)
     return bootstrap.bootstrap_delta_intervals(SegmentScan(events, spec, attrs))
+
+
+def time_to_convert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long converters take from entering the standard funnel to its last step."""
+    events, spec, _ = _load(spark, base_dir)
+    return tm.time_to_convert(events, spec)
