@@ -20,7 +20,7 @@ ORDERED_WINDOW_SECONDS = 86_400
 # Time bucket splitting a user's rows for the ordered funnel (five minutes).
 ORDERED_BUCKET_SECONDS = 300
 # Users with more funnel rows than this take the bucketed path of the ordered funnel.
-ORDERED_HEAVY_USER_ROWS = 10_000
+ORDERED_HEAVY_USER_ROWS = 1_000_000
 
 
 def timed_funnel_rows(events: DataFrame, spec: FunnelSpec) -> DataFrame:
