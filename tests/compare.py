@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 import glob
 import math
 import os
@@ -56,6 +57,7 @@ def assert_same(spark_df, base_dir: str, sql: str):
     assert s_cols == list(d_cols), (s_cols, d_cols)
     a, b = normalize(s_rows), normalize(d_rows)
     if a != b:
-        only_s = [r for r in a if r not in b][:5]
-        only_d = [r for r in b if r not in a][:5]
+        ca, cb = Counter(a), Counter(b)
+        only_s = list((ca - cb).elements())[:5]
+        only_d = list((cb - ca).elements())[:5]
         raise AssertionError(f"{len(a)} vs {len(b)} rows; only spark: {only_s}; only duckdb: {only_d}")

@@ -169,3 +169,10 @@ def test_default_generated_log_meets_its_stated_rates(spark):
     for i, p in enumerate(population, start=1):
         prev, cur = counts[synth.GENERATED_STEPS[i - 1]], counts[synth.GENERATED_STEPS[i]]
         assert abs(cur / prev - p) <= 4 * (p * (1 - p) / prev) ** 0.5, synth.GENERATED_STEPS[i]
+
+
+def test_csv_sink_keeps_surrounding_white_space(spark):
+    df = spark.createDataFrame([(" lead", "trail ", " both ")], "a string, b string, c string")
+    path = fresh_path(spark, "csv-spaces")
+    sinks.write_events_csv(df, path)
+    assert sinks.read_events_csv(spark, path, df.schema).collect()[0] == (" lead", "trail ", " both ")
