@@ -208,3 +208,13 @@ def test_equal_gaps_rank_by_attribute_order_then_value(spark):
     ranked = [(r.rank, r.segment_column, r.segment_value)
               for r in dv.divergent_segments(sg.SegmentScan(events, spec)).orderBy("rank").collect()]
     assert ranked == [(1, "source", "s1"), (2, "source", "s2"), (3, "device", "d1"), (4, "device", "d2")]
+
+
+def test_timestamp_typed_time_column_is_accepted(spark):
+    rows = [(1, "x", "a", 5, "late"), (2, "x", "b", 1, "early"), (3, "y", "a", 2, "only")]
+    events = spark.createDataFrame(rows, "event_id long, user_id string, step_name string, secs long, device string") \
+        .withColumn("timestamp", F.timestamp_seconds("secs")).drop("secs")
+    spec = FunnelSpec(("a", "b"))
+    ft = {r.user_id: (r.first_step_name, r.device) for r in sg.first_touch_attributes(events, spec, ["device"]).collect()}
+    assert ft == {"x": ("b", "early"), "y": ("a", "only")}
+    assert [r[0] for r in steps_of(fn.funnel_steps(events, spec))] == [2, 1]
