@@ -218,3 +218,15 @@ def test_timestamp_typed_time_column_is_accepted(spark):
     ft = {r.user_id: (r.first_step_name, r.device) for r in sg.first_touch_attributes(events, spec, ["device"]).collect()}
     assert ft == {"x": ("b", "early"), "y": ("a", "only")}
     assert [r[0] for r in steps_of(fn.funnel_steps(events, spec))] == [2, 1]
+
+
+def test_invalid_saved_definitions_are_rejected(spark, sf_dir):
+    from funnelcast.sources.tables import definition
+
+    for funnel_id in (5, 6, 7):
+        with pytest.raises(ValueError):
+            definition(spark, sf_dir, funnel_id)
+    spec = definition(spark, sf_dir, 3)
+    assert spec.attributes == ("acquisition_source", "plan_tier", "device")
+    loose = definition(spark, sf_dir, 12)
+    assert (loose.min_conversion_delta, loose.min_step_delta) == (0.04, 0.02)
