@@ -230,3 +230,13 @@ def test_invalid_saved_definitions_are_rejected(spark, sf_dir):
     assert spec.attributes == ("acquisition_source", "plan_tier", "device")
     loose = definition(spark, sf_dir, 12)
     assert (loose.min_conversion_delta, loose.min_step_delta) == (0.04, 0.02)
+
+
+def test_high_drop_off_threshold_is_strict(spark):
+    # Step 1 keeps 3 of 5 users (drop-off exactly 0.4); step 2 keeps 1 of 3 (the biggest).
+    users = {"u1": (3, "d"), "u2": (2, "d"), "u3": (2, "d"), "u4": (1, "d"), "u5": (1, "d")}
+    spec = FunnelSpec(STEPS)
+    steps = fn.funnel_steps(journeys(spark, users), spec)
+    assert [r[3] for r in steps_of(steps)][0] == 0.4
+    rows = [(r.step_name, r.is_biggest) for r in fn.high_drop_off_steps(steps, spec).collect()]
+    assert rows == [("step_2", True)]
