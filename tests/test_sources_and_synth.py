@@ -176,3 +176,20 @@ def test_csv_sink_keeps_surrounding_white_space(spark):
     path = fresh_path(spark, "csv-spaces")
     sinks.write_events_csv(df, path)
     assert sinks.read_events_csv(spark, path, df.schema).collect()[0] == (" lead", "trail ", " both ")
+
+
+def test_compacted_batch_table_reads_the_same(spark):
+    from pyspark.sql import functions as F
+
+    from funnelcast.sources import batch_table
+
+    path, new = fresh_path(spark, "batches"), fresh_path(spark, "compacted")
+    rows = spark.range(100).select(F.col("id").alias("event_id"), (F.col("id") % 7).alias("v"))
+    for b in range(3):
+        batch_table.insert_new_keys(rows.where(F.col("event_id") % 3 == b).unionByName(rows.limit(5)), path, b, ["event_id"])
+    before = sorted(map(tuple, batch_table.read_batches(spark, path).drop("batch_id").collect()))
+    assert len(before) == 100
+    after = batch_table.compact(spark, path, new, lambda df: df.dropDuplicates(["event_id"]))
+    assert sorted(map(tuple, after.collect())) == before
+    batch_table.insert_new_keys(rows.limit(10), new, 1, ["event_id"])
+    assert batch_table.read_batches(spark, new).count() == 100
