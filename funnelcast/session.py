@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
-LOCAL_WORK_KEY = "funnelcast.work.dir"
 
 
 def build_session(app_name: str = "funnelcast", master: str | None = None,
@@ -41,21 +39,17 @@ def build_session(app_name: str = "funnelcast", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables, checkpoints and state written by jobs.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``. When
-    the setting is absent (a local session, as in tests) a private folder is
-    created once per session, recorded under ``funnelcast.work.dir`` and
-    registered as the checkpoint folder (the core setting itself cannot be
-    changed on a running session).
+    This is the folder named by ``spark.checkpoint.dir``, or the one given to
+    ``SparkContext.setCheckpointDir``. It has to be reachable from the driver
+    and every executor, so there is no fallback to a machine-local folder:
+    without either setting the call fails.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(LOCAL_WORK_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="funnelcast-")
-        spark.conf.set(LOCAL_WORK_KEY, root)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:  # Spark Connect sessions have no SparkContext
-        pass
+        raise ValueError(
+            f"Set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share; "
+            "jobs write their tables and checkpoints there."
+        )
     return root.rstrip("/")
 
 

@@ -1,6 +1,6 @@
-"""The shared work folder: taken from the session, or created once when the session names none."""
+"""The shared work folder is taken from the session; a session that names none is an error."""
 
-import os
+import pytest
 
 from funnelcast import session as fs
 
@@ -12,38 +12,31 @@ class _Conf:
     def get(self, key, default=None):
         return self.values.get(key, default)
 
-    def set(self, key, value):
-        if key == fs.CHECKPOINT_DIR_KEY:
-            raise RuntimeError("core setting")
-        self.values[key] = value
-
 
 class _Context:
-    def __init__(self):
-        self.dir = None
+    def __init__(self, folder=None):
+        self.folder = folder
 
     def getCheckpointDir(self):
-        return self.dir
-
-    def setCheckpointDir(self, d):
-        self.dir = d
+        return self.folder
 
 
 class _Session:
-    def __init__(self, values):
+    def __init__(self, values, folder=None):
         self.conf = _Conf(values)
-        self.sparkContext = _Context()
+        self.sparkContext = _Context(folder)
 
 
 def test_work_root_uses_the_configured_folder():
     s = _Session({fs.CHECKPOINT_DIR_KEY: "/shared/checkpoints/"})
     assert fs.work_root(s) == "/shared/checkpoints"
-    assert s.sparkContext.dir == "/shared/checkpoints/"
+    assert fs.fresh_path(s, "x") != fs.fresh_path(s, "x")
 
 
-def test_work_root_creates_one_private_folder_when_unset():
-    s = _Session({})
-    first = fs.work_root(s)
-    assert os.path.isdir(first) and fs.work_root(s) == first
-    assert s.sparkContext.dir == first
-    assert fs.fresh_path(s, "x") != fs.fresh_path(s, "x")
+def test_work_root_uses_the_folder_set_on_the_context():
+    assert fs.work_root(_Session({}, "/shared/set-later")) == "/shared/set-later"
+
+
+def test_work_root_without_a_shared_folder_is_an_error():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        fs.work_root(_Session({}))
