@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.llm import elias_fano, hilbert, merge_tree, packing
+from funnelcast.llm import block_names, elias_fano, hilbert, host_rules, merge_tree, packing, personal_data
 from funnelcast.llm.word_ids import tokenizer_path
 from funnelcast.session import fresh_path
 from funnelcast.sources.tables import read_table
@@ -53,3 +53,23 @@ def curve_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     placed = hilbert.hilbert_shards(rows, dimensions, 40, tie=["doc_id", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "lang", "source", "curve")
+
+
+def copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents with equal texts, and which document of each stays."""
+    return block_names.exact_groups(documents(spark, sf_dir))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text counts of every document, and whether its text and its host pass."""
+    return host_rules.judge_documents(documents(spark, sf_dir))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the strict matches, their digest, and all spans found."""
+    docs = documents(spark, sf_dir).select("doc_id", "text")
+    found = personal_data.find_spans(docs, personal_data.fit_labelers(docs))
+    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(personal_data.KINDS[:4])]
+    return found.select("doc_id", *counts, F.sha2(personal_data.spans_text("base"), 256).alias("base_sha256"),
+                        personal_data.spans_text("spans").alias("spans"))
