@@ -107,3 +107,16 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     return judged.join(rates, F.col(host) == F.col("_host"), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~bad).alias("kept"), "host_rate")
+
+
+def keep_passing(docs: DataFrame, host: str = "source") -> DataFrame:
+    """``docs`` without the rows that :func:`judge_documents` rejects.
+
+    Each row is judged where it is read, so that texts aren't shuffled; only the
+    rates of hosts are joined.
+    """
+    columns = docs.columns
+    counts = text_counts(docs, [host]).withColumn("base_failed", base_failed())
+    bad = host_rates(counts, host).where(F.col("rate") > MAX_HOST_RATE).select(host)
+    own = text_counts(docs.withColumn("_row", F.struct(*columns)), ["_row"]).where(~base_failed()).select("_row.*")
+    return own.join(bad, host, "left_anti").select(*columns)

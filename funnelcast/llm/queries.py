@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.llm import block_names, elias_fano, hilbert, host_rules, merge_tree, packing, personal_data
+from funnelcast.llm import (block_names, elias_fano, hilbert, host_rules, merge_tree, order_minhash, packing,
+                            passage_attention, personal_data)
 from funnelcast.llm.word_ids import tokenizer_path
 from funnelcast.session import fresh_path
 from funnelcast.sources.tables import read_table
@@ -73,3 +74,17 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
               for i, kind in enumerate(personal_data.KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_text("base"), 256).alias("base_sha256"),
                         personal_data.spans_text("spans").alias("spans"))
+
+
+def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and which document of it stays."""
+    return order_minhash.near_duplicate_classes(documents(spark, sf_dir))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, learnt from two thirds of the labels; the other third is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    docs = documents(spark, sf_dir)
+    scores = passage_attention.score_documents(docs, passage_attention.train(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
