@@ -27,9 +27,9 @@ def _repeated_words(words: Column) -> Column:
     neighbours. Each repeated window covers its three words, less those that the
     next repeated window covers too.
     """
-    n = F.size(words)
-    windows = F.when(n >= 4, F.array_sort(F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.struct(
-        F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i")))))
+    def windows(w: Column) -> Column:
+        return F.array_sort(F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.struct(
+            F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("i"))))
 
     def repeated(sorted_windows: Column) -> Column:
         def same(x: Column, k: Column) -> Column:
@@ -42,8 +42,9 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(places, F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last")), lambda acc, i: F.struct(
             (acc["n"] + F.least(i - acc["last"], F.lit(3))).alias("n"), i.alias("last")), lambda acc: acc["n"])
 
-    # One-element arrays bind a value that is used several times, so that it is computed once.
-    bound = F.transform(F.array(windows), repeated)
+    # One-element arrays bind a value that is used several times, so that it is computed once
+    # wherever the planner moves the expression.
+    bound = F.transform(F.transform(F.filter(F.array(words), lambda w: F.size(w) >= 4), windows), repeated)
     return F.coalesce(F.get(F.transform(bound, covered), F.lit(0)), F.lit(0).cast("long"))
 
 
