@@ -35,7 +35,7 @@ BARE_PIECE = re.compile(_pieces(""))
 SPACED_PIECE = re.compile(_pieces(f"[{WHITE}]*") + f"|[{WHITE}]+")
 SPACED_WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 #: Pieces that one worker remembers before it starts over (about 200 bytes each).
-MAX_PIECES = 1_000_000
+MAX_PIECES = 400_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
