@@ -144,7 +144,8 @@ def start_csv_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint:
     """Parse arriving export lines (whole files per micro-batch) into typed events and quarantine."""
     def write(batch: DataFrame, batch_id: int) -> None:
         typed, bad = csv_lines.typed_events(batch)
-        batch_table.write_batch(bad, quarantine, batch_id)
+        # Files may be delivered again, so both outputs keep each line once.
+        batch_table.insert_new_keys(bad, quarantine, batch_id, ["file_name", "line_no"])
         batch_table.insert_new_keys(typed, table, batch_id, ["file_name", "line_no"])
 
     return run_to_sink(lines, write, checkpoint, until_done)
