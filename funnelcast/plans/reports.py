@@ -166,11 +166,6 @@ def drill_down_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return co.drill_down_segments(events, spec, attrs, spec.min_segment_size, spec.min_conversion_delta)
 
 
-def current_user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest profile version per user (batch form; see ``funnelcast.plans.ingest`` for the merge)."""
-    return pr.current_user_profiles(read_profiles(spark, base_dir))
-
-
 def funnel_by_profile_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     events, spec, _ = _load(spark, base_dir)
     return pr.funnel_by_profile_segment(events, read_profiles(spark, base_dir), spec, pr.PROFILE_ATTRIBUTES, 200)

@@ -44,7 +44,7 @@ class FunnelSpec:
     def __post_init__(self) -> None:
         steps = tuple(self.steps or ())
         if not steps:
-            raise ValueError("step_order must be non-empty")
+            raise ValueError("Name at least one funnel step.")
         if len(set(steps)) != len(steps):
             raise ValueError(f"step_order repeats a step: {list(steps)}")
         object.__setattr__(self, "steps", steps)

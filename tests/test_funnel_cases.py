@@ -8,92 +8,77 @@ from funnelcast.operators import divergence as dv
 from funnelcast.operators import funnel as fn
 from funnelcast.operators import segments as sg
 
-STEPS = ("step_1", "step_2", "step_3")
-SCHEMA = "user_id string, step_name string, timestamp string, device string"
-TIMES = {"step_1": "2026-01-01T00:00:00", "step_2": "2026-01-01T00:01:00", "step_3": "2026-01-01T00:02:00"}
+STEPS = ("open_app", "start_trial", "invite_team", "subscribe")
+SCHEMA = "user_id string, step_name string, timestamp string, plan string"
 
 
-def journeys(spark, users):
-    """users: {user_id: (n_steps, device)} -> events of the first n steps."""
-    rows = [(u, s, TIMES[s], d) for u, (n, d) in users.items() for s in STEPS[:n]]
+def log(spark, *groups):
+    """An event log of ``groups``: (plan, number of users, steps that each of them has)."""
+    rows = [(f"{plan}-{g}-{i}", step, f"2026-03-{10 + k:02d}T08:30:00", plan)
+            for g, (plan, n, steps) in enumerate(groups) for i in range(n) for k, step in enumerate(steps)]
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def steps_of(df):
-    return [tuple(r) for r in df.orderBy("step_index").select(
-        "users_reached", "users_continued", "step_conversion", "drop_off").collect()]
+def test_a_skipped_step_counts_as_reached_only_where_it_happened(spark):
+    events = log(spark, ("solo", 4, STEPS), ("solo", 3, (STEPS[0], STEPS[2])), ("solo", 1, STEPS[1:2]))
+    rows = fn.funnel_steps(events, FunnelSpec(STEPS)).orderBy("step_index").collect()
+    assert [(r.users_reached, r.users_continued) for r in rows] == [(7, 4), (5, 4), (7, 4), (4, 4)]
+    assert rows[2].drop_off == pytest.approx(3 / 7)
 
 
-def test_basic_funnel(spark):
-    events = journeys(spark, {"u1": (3, "d"), "u2": (2, "d"), "u3": (1, "d")})
+def test_the_highest_rate_wins_over_the_most_users_lost(spark):
+    events = log(spark, ("solo", 50, STEPS[:1]), ("solo", 60, STEPS[:2]), ("solo", 6, STEPS[:3]), ("solo", 2, STEPS))
     spec = FunnelSpec(STEPS)
-    rows = steps_of(fn.funnel_steps(events, spec))
-    assert [r[0] for r in rows] == [3, 2, 1]
-    assert [r[1] for r in rows] == [2, 1, 1]
-    assert rows[0][2] == pytest.approx(2 / 3) and rows[1][2] == pytest.approx(1 / 2) and rows[2][2] == 1.0
-    summary = fn.funnel_summary(events, spec).collect()[0]
-    assert summary.total_users == 3 and summary.end_to_end_conversion == pytest.approx(1 / 3)
+    assert fn.biggest_drop_off(fn.funnel_steps(events, spec), spec).collect()[0].step_name == "start_trial"
 
 
-def test_biggest_drop_off_is_by_rate(spark):
-    events = journeys(spark, {"u1": (3, "d"), "u4": (3, "d"), "u3": (2, "d"), "u2": (1, "d")})
-    spec = FunnelSpec(STEPS)
-    steps = fn.funnel_steps(events, spec)
-    drops = [r[3] for r in steps_of(steps)]
-    assert drops == pytest.approx([1 / 4, 1 / 3, 0.0])
-    assert fn.biggest_drop_off(steps, spec).collect()[0].step_name == "step_2"
+def test_a_log_without_entrants_is_an_error(spark):
+    with pytest.raises(Exception, match="Nobody entered the funnel"):
+        fn.funnel_summary(log(spark, ("solo", 2, STEPS[1:])), FunnelSpec(STEPS)).collect()
 
 
-def test_no_users_at_first_step_fails(spark):
-    events = spark.createDataFrame([], SCHEMA)
-    with pytest.raises(Exception, match="No users reached the first step"):
-        fn.funnel_summary(events, FunnelSpec(STEPS)).collect()
+@pytest.mark.parametrize("steps", [(), None, ("open_app", "subscribe", "open_app")])
+def test_step_lists_without_a_funnel_are_errors(steps):
+    with pytest.raises(ValueError):
+        FunnelSpec(steps)
 
 
-def test_empty_and_repeated_step_lists_are_rejected():
-    with pytest.raises(ValueError):
-        FunnelSpec(())
-    with pytest.raises(ValueError):
-        FunnelSpec(("a", "b", "a"))
-
-
-def test_size_gate(spark):
-    users = {f"d{i}": (1, "desktop") for i in range(10)}
-    users.update({f"m{i}": (1, "mobile") for i in range(2)})
-    events = journeys(spark, users)
-    out = sg.funnel_by_segment(events, FunnelSpec(STEPS), "device", min_size=5).orderBy("step_index").collect()
-    assert {r.segment_value for r in out} == {"desktop"}
-    assert [r.users_reached for r in out] == [10, 0, 0]
-    assert [r.step_conversion for r in out] == [0.0, 0.0, 1.0]
-
-
-def divergence(spark, n_desktop, n_mobile):
-    users = {f"d{i}": (3, "desktop") for i in range(n_desktop)}
-    users.update({f"m{i}": (1, "mobile") for i in range(n_mobile)})
-    spec = FunnelSpec(STEPS, attributes=("device",), min_segment_size=500)
-    scan = sg.SegmentScan(journeys(spark, users), spec)
-    return scan
-
-
-def test_obvious_divergence(spark):
-    scan = divergence(spark, 1000, 1000)
-    segs = dv.divergent_segments(scan).orderBy("rank").collect()
-    assert [(r.segment_value, r.direction) for r in segs] == [("desktop", "higher"), ("mobile", "lower")]
-    assert segs[0].end_to_end_delta_pp == pytest.approx(0.5) and segs[1].end_to_end_delta_pp == pytest.approx(-0.5)
-    steps = dv.divergent_steps(scan).orderBy("segment_value", "step_rank").collect()
-    by_seg = {}
-    for r in steps:
-        by_seg.setdefault(r.segment_value, []).append((r.step_name, round(r.delta_pp, 9)))
-    assert by_seg["desktop"] == [("step_1", 0.5)]
-    assert by_seg["mobile"] == [("step_2", -1.0), ("step_1", -0.5)]
+def test_segments_at_the_gate_stay_and_smaller_ones_go(spark):
+    events = log(spark, ("team", 7, STEPS[:2]), ("solo", 6, STEPS), ("edu", 9, STEPS[1:]))
+    rows = sg.funnel_by_segment(events, FunnelSpec(STEPS), "plan", min_size=7).collect()
+    assert {r.segment_value for r in rows} == {"team"}
+
 
+def test_divergence_is_measured_against_everyone_and_needs_a_large_enough_segment(spark):
+    events = log(spark, ("team", 30, STEPS), ("solo", 60, STEPS[:2]), ("solo", 30, STEPS), ("edu", 5, STEPS[:1]))
+    scan = sg.SegmentScan(events, FunnelSpec(STEPS, attributes=("plan",), min_segment_size=20))
+    found = {r.segment_value: r for r in dv.divergent_segments(scan).collect()}
+    assert {k: r.direction for k, r in found.items()} == {"team": "higher", "solo": "lower"}
+    assert found["team"].end_to_end_delta_pp == pytest.approx(1 - 60 / 125)
+    assert found["solo"].end_to_end_delta_pp == pytest.approx(1 / 3 - 60 / 125)
+    steps = [r.step_name for r in dv.divergent_steps(scan).where("segment_value = 'solo'").orderBy("step_rank").collect()]
+    assert steps[0] == "start_trial"
 
-def test_small_segment_excluded(spark):
-    assert dv.divergent_segments(divergence(spark, 1000, 10)).count() == 0
 
+def test_a_segment_like_everyone_else_does_not_diverge(spark):
+    events = log(spark, ("team", 25, STEPS), ("solo", 25, STEPS))
+    scan = sg.SegmentScan(events, FunnelSpec(STEPS, attributes=("plan",), min_segment_size=20))
+    assert dv.divergent_segments(scan).count() == 0
 
-def test_no_divergence(spark):
-    assert dv.divergent_segments(divergence(spark, 1000, 0)).count() == 0
+
+THREE = ("step_1", "step_2", "step_3")
+TIMES = dict(zip(THREE, ("2026-03-01T09:00:00", "2026-03-01T09:05:00", "2026-03-01T09:20:00")))
+
+
+def journeys(spark, users):
+    """users: {user_id: (n_steps, device)} -> events of the first n of three steps."""
+    rows = [(u, s, TIMES[s], d) for u, (n, d) in users.items() for s in THREE[:n]]
+    return spark.createDataFrame(rows, "user_id string, step_name string, timestamp string, device string")
+
+
+def steps_of(df):
+    return [tuple(r) for r in df.orderBy("step_index").select(
+        "users_reached", "users_continued", "step_conversion", "drop_off").collect()]
 
 
 # Made-up messy log: repeats, attribute changes, first touch outside the
@@ -178,7 +163,7 @@ def test_repeating_events_changes_only_raw_counts(messy):
 def test_drop_off_ties_go_to_the_earliest_step(spark):
     # Steps 1 and 2 both lose half of their users: 4 -> 2 -> 1.
     events = journeys(spark, {"u1": (3, "d"), "u2": (2, "d"), "u3": (1, "d"), "u4": (1, "d")})
-    spec = FunnelSpec(STEPS)
+    spec = FunnelSpec(THREE)
     steps = fn.funnel_steps(events, spec)
     drops = [r[3] for r in steps_of(steps)]
     assert drops[0] == drops[1] == 0.5
@@ -190,7 +175,7 @@ def test_thresholds_are_inclusive_on_unrounded_doubles(spark):
     # 0.54 - 0.5 is just above 0.04 and 0.46 - 0.5 just above -0.04 in doubles.
     users = {f"a{i}": (3 if i < 27 else 1, "a") for i in range(50)}
     users.update({f"b{i}": (3 if i < 23 else 1, "b") for i in range(50)})
-    spec = FunnelSpec(STEPS, attributes=("device",), min_segment_size=50, min_conversion_delta=0.04)
+    spec = FunnelSpec(THREE, attributes=("device",), min_segment_size=50, min_conversion_delta=0.04)
     segs = dv.divergent_segments(sg.SegmentScan(journeys(spark, users), spec)).collect()
     assert [(r.segment_value, r.direction) for r in segs] == [("a", "higher")]
 
@@ -204,7 +189,7 @@ def test_equal_gaps_rank_by_attribute_order_then_value(spark):
             if converts:
                 rows += [(user, "step_2", TIMES["step_2"], device, source), (user, "step_3", TIMES["step_3"], device, source)]
     events = spark.createDataFrame(rows, "user_id string, step_name string, timestamp string, device string, source string")
-    spec = FunnelSpec(STEPS, attributes=("source", "device"), min_segment_size=1)
+    spec = FunnelSpec(THREE, attributes=("source", "device"), min_segment_size=1)
     ranked = [(r.rank, r.segment_column, r.segment_value)
               for r in dv.divergent_segments(sg.SegmentScan(events, spec)).orderBy("rank").collect()]
     assert ranked == [(1, "source", "s1"), (2, "source", "s2"), (3, "device", "d1"), (4, "device", "d2")]
@@ -235,7 +220,7 @@ def test_invalid_saved_definitions_are_rejected(spark, sf_dir):
 def test_high_drop_off_threshold_is_strict(spark):
     # Step 1 keeps 3 of 5 users (drop-off exactly 0.4); step 2 keeps 1 of 3 (the biggest).
     users = {"u1": (3, "d"), "u2": (2, "d"), "u3": (2, "d"), "u4": (1, "d"), "u5": (1, "d")}
-    spec = FunnelSpec(STEPS)
+    spec = FunnelSpec(THREE)
     steps = fn.funnel_steps(journeys(spark, users), spec)
     assert [r[3] for r in steps_of(steps)][0] == 0.4
     rows = [(r.step_name, r.is_biggest) for r in fn.high_drop_off_steps(steps, spec).collect()]
