@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelcast.session import fresh_path
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -20,6 +22,12 @@ MAX_REPEATED_PERCENT = 50
 MAX_HOST_RATE = 0.8
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = fresh_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a 3-word window which the text has at least twice.
 
@@ -102,7 +110,8 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     ``MAX_HOST_RATE``. Without a host only the text decides. Null and empty
     texts fail; repeated rows are judged alike; an empty table gives no rows.
     """
-    judged = text_counts(docs, ["doc_id", host]).withColumn("base_failed", base_failed())
+    # Stored, as both the hosts' rates and the result need the counts.
+    judged = _stored(text_counts(docs, ["doc_id", host]).withColumn("base_failed", base_failed()), "text-counts")
     rates = host_rates(judged, host).select(F.col(host).alias("_host"), F.col("rate").alias("host_rate"))
     bad = F.coalesce(F.col("host_rate") > MAX_HOST_RATE, F.lit(False))
     return judged.join(rates, F.col(host) == F.col("_host"), "left").select(
@@ -113,11 +122,12 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 def keep_passing(docs: DataFrame, host: str = "source") -> DataFrame:
     """``docs`` without the rows that :func:`judge_documents` rejects.
 
-    Each row is judged where it is read, so that texts aren't shuffled; only the
-    rates of hosts are joined.
+    Texts are judged once and written with their verdict, so that only the rates
+    of hosts are joined and no text is shuffled.
     """
     columns = docs.columns
-    counts = text_counts(docs, [host]).withColumn("base_failed", base_failed())
-    bad = host_rates(counts, host).where(F.col("rate") > MAX_HOST_RATE).select(host)
-    own = text_counts(docs.withColumn("_row", F.struct(*columns)), ["_row"]).where(~base_failed()).select("_row.*")
-    return own.join(bad, host, "left_anti").select(*columns)
+    counts = text_counts(docs.withColumn("_row", F.struct(*columns)), ["_row"])
+    judged = _stored(counts.select("_row", base_failed().alias("base_failed")), "judged-documents")
+    rates = host_rates(judged.select(F.col("_row")[host].alias(host), "base_failed"), host)
+    bad = rates.where(F.col("rate") > MAX_HOST_RATE).select(host)
+    return judged.where(~F.col("base_failed")).select("_row.*").join(bad, host, "left_anti").select(*columns)
