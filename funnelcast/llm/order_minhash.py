@@ -5,8 +5,9 @@ occurred before, so that repeats count. A sketch takes the two k-mers that come
 first in a random order of all k-mers and keeps them in the order of the text:
 two documents share it with a chance that grows with their edit similarity, not
 only with the words they have in common. Documents that share a sketch are
-compared with the first document of their bucket by aligning their words within
-a band around the diagonal, and linked where enough words stay in place.
+compared with the first and the last document of their bucket by aligning their
+words within a band around the diagonal, and linked where enough words stay in
+place.
 """
 
 from __future__ import annotations
@@ -48,7 +49,8 @@ def labelled_kmers(words: np.ndarray) -> np.ndarray:
     if not first.all():
         at = np.arange(n)
         occurrence = at - np.maximum.accumulate(np.where(first, at, 0))
-        kmers[order] = _mixed(ranked + occurrence.astype(np.uint64) * _MIX)
+        repeats = ~first
+        kmers[order[repeats]] = _mixed(ranked[repeats] + occurrence[repeats].astype(np.uint64) * _MIX)
     return kmers
 
 
@@ -144,18 +146,20 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _candidates(wordings: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of a document and the first document of a bucket that it lies in.
+    """Pairs (``a`` > ``b``) of a document and the first or last document of a bucket that it lies in.
 
     Buckets are documents that share one sketch, and those that share two in a
     row: where a passage that many documents have in common fills a bucket, the
-    second kind still brings near copies together.
+    second kind still brings near copies together. With both ends, all pairs of
+    a bucket of up to three are compared.
     """
     following = F.concat(F.slice("keys", 2, SKETCHES), F.slice("keys", 1, 1))
     both = F.concat("keys", F.zip_with("keys", following, lambda x, y: F.xxhash64(x, y)))
     members = wordings.select("doc_id", F.explode(F.array_distinct(both)).alias("key"))
-    first = members.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    return members.join(_stored(first.select("key", "b"), "sketch-buckets"), "key").where("doc_id != b").select(
-        F.col("doc_id").alias("a"), "b").distinct()
+    ends = members.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return members.join(_stored(ends, "sketch-buckets"), "key").select(
+        "doc_id", F.explode(F.array("first", "last")).alias("end")).where("doc_id != end").select(
+        F.greatest("doc_id", "end").alias("a"), F.least("doc_id", "end").alias("b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:

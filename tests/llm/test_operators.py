@@ -143,6 +143,18 @@ def test_near_copies_meet_and_others_stay(spark):
     assert found == {i: i // 10 * 10 if i < 500 else 500 if i < 502 else i for i, _ in rows if i is not None}
 
 
+def test_a_repeated_run_changes_only_its_own_label():
+    words = np.arange(1, 101, dtype=np.uint64)
+    once = order_minhash.labelled_kmers(words)
+    twice = order_minhash.labelled_kmers(np.concatenate([words, words[:8]]))
+    assert len(set(once)) == 96 and set(once) < set(twice) and len(set(twice)) == 104
+
+
+def test_every_pair_of_a_bucket_of_three_is_compared(spark):
+    buckets = spark.createDataFrame([(i, [key]) for i, key in [(1, 7), (2, 7), (3, 7), (4, 8)]], "doc_id long, keys array<long>")
+    assert {tuple(r) for r in order_minhash._candidates(buckets).collect()} == {(2, 1), (3, 1), (3, 2)}
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in order_minhash.components(links).collect()} == {i: 0 for i in range(41)} | {100: 100, 101: 100}
