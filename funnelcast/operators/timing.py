@@ -19,8 +19,6 @@ from funnelcast.spec import FunnelSpec
 ORDERED_WINDOW_SECONDS = 86_400
 # Time bucket splitting a user's rows for the ordered funnel (five minutes).
 ORDERED_BUCKET_SECONDS = 300
-# Users with more funnel rows than this take the bucketed path of the ordered funnel.
-ORDERED_HEAVY_USER_ROWS = 1_000_000
 
 
 def timed_funnel_rows(events: DataFrame, spec: FunnelSpec) -> DataFrame:
@@ -181,72 +179,60 @@ def step_latency_quantiles_approx(events: DataFrame, spec: FunnelSpec, accuracy:
         F.col("__q")[2].alias("p99_seconds"))
 
 
-def _greedy_levels(df: DataFrame, n: int, user: str, bucketed: bool) -> DataFrame:
-    """Adds __d{k} on rows of step 0: the greedy completion time of step k from that row.
+def _bucket_chains(rows: DataFrame, n: int, user: str) -> DataFrame:
+    """One row per (user, time bucket) with what its rows add to chains of steps in order.
 
-    Levels run backwards from the last step: on a row of step i, the greedy
-    completion time of step k is the minimum, over rows of step i+1 at or
-    after it, of their own completion time (it is monotone in time). "At or
-    after" is a running frame over descending time, which Spark evaluates
-    incrementally. With ``bucketed`` the frame covers the row's (user, time
-    bucket) group only, and the later buckets contribute a suffix minimum
-    from one aggregated row per (user, bucket).
+    For each step k: ``__s{k}``, the latest start of a chain from step 0 that
+    the bucket completes alone, ``__d{k}``, the shortest such chain, and for
+    each j < k ``__e{j}_{k}``, the earliest time at which the bucket completes
+    step k for a user who had completed step j before it.
     """
-    base = [user, "__i", "__us", "__b"]
-    groups = [user, "__b"] if bucketed else [user]
-    within = Window.partitionBy(*groups).orderBy(F.col("__us").desc()).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    later = Window.partitionBy(user).orderBy(F.col("__b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    for i in range(n - 2, -1, -1):
-        ks = list(range(i + 1, n))
-        values = [F.when(F.col("__i") == i + 1, F.col("__us") if k == i + 1 else F.col(f"__d{k}")).alias(f"__v{k}")
-                  for k in ks]
-        df = df.select(*base, *values)
-        df = df.select("*", *[F.min(f"__v{k}").over(within).alias(f"__w{k}") for k in ks])
-        if bucketed:
-            per_bucket = df.groupBy(user, "__b").agg(*[F.min(f"__v{k}").alias(f"__m{k}") for k in ks])
-            suffix = per_bucket.select(user, "__b", *[F.min(f"__m{k}").over(later).alias(f"__s{k}") for k in ks])
-            df = df.join(suffix, [user, "__b"], "left")
-            nxt = [F.when(F.col("__i") == i, F.least(f"__w{k}", f"__s{k}")).alias(f"__d{k}") for k in ks]
-        else:
-            nxt = [F.when(F.col("__i") == i, F.col(f"__w{k}")).alias(f"__d{k}") for k in ks]
-        df = df.select(*base, *nxt)
-    return df
+    so_far = Window.partitionBy(user, "__b").orderBy("__us").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # __from{k}: the smallest step that a chain within the bucket continues from to end at this row (-1: from nothing).
+    df = rows.select("*", F.when(F.col("__i") == 0, F.lit(-1)).alias("__from0"),
+                     F.when(F.col("__i") == 0, F.col("__us")).alias("__start0"))
+    for k in range(1, n):
+        here = F.col("__i") == k
+        df = df.select(
+            "*", F.when(here, F.least(F.lit(k - 1), F.min(f"__from{k - 1}").over(so_far))).alias(f"__from{k}"),
+            F.when(here, F.max(f"__start{k - 1}").over(so_far)).alias(f"__start{k}"))
+    found = []
+    for k in range(n):
+        found += [F.max(f"__start{k}").alias(f"__s{k}"), F.min(F.col("__us") - F.col(f"__start{k}")).alias(f"__d{k}")]
+        found += [F.min(F.when(F.col(f"__from{k}") <= j, F.col("__us"))).alias(f"__e{j}_{k}") for j in range(k)]
+    return df.groupBy(user, "__b").agg(*found)
 
 
 def ordered_funnel_window(events: DataFrame, spec: FunnelSpec, window_seconds: int = ORDERED_WINDOW_SECONDS,
-                          bucket_seconds: int = ORDERED_BUCKET_SECONDS,
-                          heavy_user_rows: int = ORDERED_HEAVY_USER_ROWS) -> DataFrame:
+                          bucket_seconds: int = ORDERED_BUCKET_SECONDS) -> DataFrame:
     """Strictly ordered funnel: users passing s0..sk at non-decreasing times within a window of s0.
 
-    For a start row at t0 the greedy chain (earliest s1 at or after t0, then
-    the earliest s2 at or after that, ...) reaches each step as early as
-    possible, so a user reaches step k in order exactly when some start's
-    greedy time for k is within the window.
-
-    Users with at most ``heavy_user_rows`` funnel rows are chained with
-    windows over each user's rows (one shuffle, no joins). Heavier users,
-    such as a placeholder id, are split into short time buckets so that no
-    task holds all of their rows; the list of heavy users comes from a count
-    per user and is small (at most rows / heavy_user_rows entries).
+    Rows are chained within short time buckets of each user, so the rows of a
+    placeholder id that many shoppers share are spread over many tasks. Each
+    bucket becomes one row; running maxima over a user's buckets then carry the
+    latest start of a chain up to each step. A chain that crosses buckets is
+    shortest from that start to the earliest completion in the later bucket.
     """
-    n = spec.n_steps
-    user = spec.user_col
+    n, user = spec.n_steps, spec.user_col
     w_micros = int(window_seconds) * MICROS_PER_SECOND
     b_micros = int(bucket_seconds) * MICROS_PER_SECOND
-    rows = timed_funnel_rows(events, spec)
     step_idx = F.array_position(F.array(*[F.lit(s) for s in spec.steps]), F.col(spec.step_col)).cast("int") - 1
-    df = rows.select(user, step_idx.alias("__i"), F.unix_micros("event_time").alias("__us")).withColumn(
+    # Repeated rows of a step at one time add nothing, and could fill one bucket.
+    rows = timed_funnel_rows(events, spec).select(
+        user, step_idx.alias("__i"), F.unix_micros("event_time").alias("__us")).distinct().withColumn(
         "__b", F.floor(F.col("__us") / F.lit(b_micros)))
-    heavy = df.groupBy(user).agg(F.count(F.lit(1)).alias("__rows")).where(
-        F.col("__rows") > F.lit(int(heavy_user_rows))).select(user)
-    light = _greedy_levels(df.join(heavy, user, "left_anti"), n, user, bucketed=False)
-    hot = _greedy_levels(df.join(heavy, user, "left_semi"), n, user, bucketed=True)
-    starts = light.unionByName(hot).where(F.col("__i") == 0)
-    reach = [F.lit(True).alias("__o0")] + [
-        (F.col(f"__d{k}") - F.col("__us") <= F.lit(w_micros)).alias(f"__o{k}") for k in range(1, n)]
-    per_user = starts.select(user, *reach).groupBy(user).agg(
-        *[F.bool_or(F.coalesce(F.col(f"__o{k}"), F.lit(False))).alias(f"__o{k}") for k in range(n)])
+    df = _bucket_chains(rows, n, user)
+    before = Window.partitionBy(user).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    for k in range(n):
+        carried = [F.when(F.col(f"__e{j}_{k}").isNotNull(), F.col(f"__before{j}")) for j in range(k)]
+        latest = F.greatest(f"__s{k}", *carried) if carried else F.col(f"__s{k}")
+        df = df.withColumn(f"__latest{k}", latest).withColumn(f"__before{k}", F.max(f"__latest{k}").over(before))
+    within = []
+    for k in range(n):
+        spans = [F.col(f"__d{k}"), *[F.col(f"__e{j}_{k}") - F.col(f"__before{j}") for j in range(k)]]
+        shortest = F.least(*spans) if k else spans[0]
+        within.append(F.coalesce(F.min(shortest) <= F.lit(w_micros), F.lit(False)).alias(f"__o{k}"))
+    per_user = df.groupBy(user).agg(*within)
     totals = per_user.agg(*[F.count_if(F.col(f"__o{k}")).alias(f"__u{k}") for k in range(n)])
     entries = []
     for k, s in enumerate(spec.steps):

@@ -192,11 +192,48 @@ def test_data_folder_is_not_named_in_library():
                 assert "testdata" not in open(os.path.join(folder, f)).read(), f
 
 
-def test_ordered_funnel_paths_agree(spark, sf_dir):
+def test_ordered_funnel_is_the_same_for_every_bucket_length(spark, sf_dir):
     from funnelcast.operators import timing
     from funnelcast.sources.tables import definition, read_events
 
     events, spec = read_events(spark, sf_dir), definition(spark, sf_dir, 1)
-    results = [sorted(map(tuple, timing.ordered_funnel_window(events, spec, heavy_user_rows=h).collect()))
-               for h in (10 ** 9, 0, 5)]
+    results = [sorted(map(tuple, timing.ordered_funnel_window(events, spec, bucket_seconds=s).collect()))
+               for s in (300, 7, 10 ** 8)]
     assert results[0] == results[1] == results[2]
+
+
+def test_ordered_funnel_matches_chains_followed_one_by_one(spark):
+    """Random made-up journeys with equal times and chains that cross buckets."""
+    import random
+    from datetime import datetime, timedelta
+
+    from funnelcast.operators import timing
+    from funnelcast.spec import FunnelSpec
+
+    rng, steps, window = random.Random(4), ("a", "b", "c", "d"), 40
+    journeys = {f"u{u}": [(rng.choice(steps), rng.randint(0, 90)) for _ in range(rng.randint(1, 14))] for u in range(400)}
+    reached = [0] * len(steps)
+    for rows in journeys.values():
+        best = -1
+        for start in (t for step, t in rows if step == "a"):
+            at, k = start, 0
+            while k + 1 < len(steps):
+                later = [t for step, t in rows if step == steps[k + 1] and at <= t <= start + window]
+                if not later:
+                    break
+                at, k = min(later), k + 1
+            best = max(best, k)
+        for k in range(best + 1):
+            reached[k] += 1
+    begin = datetime(2026, 2, 3)
+    events = spark.createDataFrame(
+        [(user, step, (begin + timedelta(seconds=t)).isoformat()) for user, rows in journeys.items() for step, t in rows],
+        "user_id string, step_name string, timestamp string")
+    found = timing.ordered_funnel_window(events, FunnelSpec(steps), window_seconds=window, bucket_seconds=10)
+    assert [r.users_in_order for r in found.orderBy("step_index").collect()] == reached
+    assert 0 < reached[3] < reached[2] < reached[1] < reached[0]
+
+
+def test_ordered_funnel_scans_events_once(spark, sf_dir):
+    plan = reports.ordered_funnel_window(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
