@@ -4,16 +4,18 @@ A document's k-mers are its runs of five words, each labelled with how often it
 occurred before, so that repeats count. A sketch takes the two k-mers that come
 first in a random order of all k-mers and keeps them in the order of the text:
 two documents share it with a chance that grows with their edit similarity, not
-only with the words they have in common. Documents that share a sketch are
-compared with the first and the last document of their bucket by aligning their
-words within a band around the diagonal, and linked where enough words stay in
-place.
+only with the words they have in common. Documents that share a sketch lie in
+one bucket. They are compared by aligning their words within a band around the
+diagonal, and linked where enough words stay in place. The first and the last
+document of a bucket are compared with all others; then all pairs are looked at
+that are not in one class yet, and aligned unless their word counts differ too
+much for a link.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,10 @@ SKETCHES = 16
 #: K-mers in a sketch.
 ELL = 2
 SIMILARITY = 0.8
+#: Words are counted in so many bins by their hash.
+BINS = 256
+#: Documents in a part of a large bucket.
+PART = 1000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.random.default_rng(7).integers(1 << 62, size=SKETCHES, dtype=np.uint64) * np.uint64(4) + np.uint64(1)
 
@@ -37,17 +43,23 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))) * _MIX
 
 
+def _runs(words: np.ndarray, k: int) -> np.ndarray:
+    """Hashes of all runs of ``k`` words, or of the whole text if it is shorter."""
+    n = max(1, len(words) - k + 1)
+    runs = np.zeros(n, dtype=np.uint64)
+    for i in range(min(k, len(words))):
+        runs = _mixed(runs + words[i : i + n])
+    return runs
+
+
 def labelled_kmers(words: np.ndarray) -> np.ndarray:
     """Hashes of a text's k-mers from its words' hashes; the n-th occurrence of one differs from the first."""
-    n = max(1, len(words) - K + 1)
-    kmers = np.zeros(n, dtype=np.uint64)
-    for i in range(min(K, len(words))):
-        kmers = _mixed(kmers + words[i : i + n])
+    kmers = _runs(words, K)
     order = np.argsort(kmers, kind="stable")
     ranked = kmers[order]
     first = np.concatenate([[True], ranked[1:] != ranked[:-1]])
     if not first.all():
-        at = np.arange(n)
+        at = np.arange(len(kmers))
         occurrence = at - np.maximum.accumulate(np.where(first, at, 0))
         repeats = ~first
         kmers[order[repeats]] = _mixed(ranked[repeats] + occurrence[repeats].astype(np.uint64) * _MIX)
@@ -59,7 +71,11 @@ def order_sketches(words: np.ndarray) -> np.ndarray:
     kmers = labelled_kmers(words)
     places = kmers[None, :] * _ODD[:, None]
     if len(kmers) > ELL:
-        chosen = np.sort(np.argpartition(places, ELL - 1, axis=1)[:, :ELL], axis=1)
+        chosen = np.empty((SKETCHES, ELL), dtype=np.int64)
+        for i in range(ELL):
+            chosen[:, i] = places.argmin(axis=1)
+            places[np.arange(SKETCHES), chosen[:, i]] = np.iinfo(np.uint64).max
+        chosen.sort(axis=1)
     else:
         chosen = np.tile(np.arange(len(kmers)), (SKETCHES, 1))
     keys = _ODD.copy()
@@ -126,11 +142,13 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             words = (text.as_py() or "").split()
             hashes = words_hash(words)
-            rows.append((doc_id, xxhash.xxh3_128_digest(hashes.tobytes()), order_sketches(hashes).tolist() if words else []))
-        ids, prints, keys = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(prints, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-            ["doc_id", "wording", "keys"])
+            keys = order_sketches(hashes) if words else []
+            counts = np.minimum(np.bincount((hashes % np.uint64(BINS)).astype(np.int64), minlength=BINS), 255)
+            rows.append((doc_id, xxhash.xxh3_128_digest(hashes.tobytes()), keys, len(words), counts.astype(np.uint8).tobytes()))
+        columns = zip(*rows) if rows else [()] * 5
+        types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int64(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                         ["doc_id", "wording", "keys", "size", "counts"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,23 +163,101 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _candidates(wordings: DataFrame) -> DataFrame:
+def _buckets(wordings: DataFrame) -> DataFrame:
+    """``doc_id`` and ``key`` for each sketch that documents share, with the bucket's ``first`` and ``last`` one and its size ``n``."""
+    members = wordings.select("doc_id", F.explode(F.array_distinct("keys")).alias("key"))
+    shared = members.groupBy("key").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("first < last")
+    return members.join(_stored(shared, "sketch-buckets"), "key")
+
+
+def _candidates(buckets: DataFrame) -> DataFrame:
     """Pairs (``a`` > ``b``) of a document and the first or last document of a bucket that it lies in.
 
-    Buckets are documents that share one sketch, and those that share two in a
-    row: where a passage that many documents have in common fills a bucket, the
-    second kind still brings near copies together. With both ends, all pairs of
-    a bucket of up to three are compared.
+    With both ends, all pairs of a bucket of up to three are compared.
     """
-    following = F.concat(F.slice("keys", 2, SKETCHES), F.slice("keys", 1, 1))
-    both = F.concat("keys", F.zip_with("keys", following, lambda x, y: F.xxhash64(x, y)))
-    members = wordings.select("doc_id", F.explode(F.array_distinct(both)).alias("key"))
-    ends = members.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return members.join(_stored(ends, "sketch-buckets"), "key").select(
-        "doc_id", F.explode(F.array("first", "last")).alias("end")).where("doc_id != end").select(
+    return buckets.select("doc_id", F.explode(F.array("first", "last")).alias("end")).where("doc_id != end").select(
         F.greatest("doc_id", "end").alias("a"), F.least("doc_id", "end").alias("b")).distinct()
 
 
+def _near_counts(ids: np.ndarray, roots: np.ndarray, parts: np.ndarray, sizes: np.ndarray, counts: np.ndarray,
+                 hubs: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different classes, and of different parts if there are two, whose word counts allow a link.
+
+    One edit changes the counts by two at most, so no link is lost. With
+    ``hubs``, each document only meets the one of its partners that has most
+    partners.
+    """
+    split = parts.min() != parts.max()
+    left, right = [], []
+    for i in range(len(ids) - 1):
+        at = roots[i + 1 :] != roots[i]
+        if split:
+            at &= parts[i + 1 :] != parts[i]
+        at = np.flatnonzero(at) + i + 1
+        most = 2 * (np.maximum(sizes[at], sizes[i]) * (1 - SIMILARITY) + 1e-9).astype(np.int64)
+        near = np.abs(sizes[at] - sizes[i]) * 2 <= most
+        at, most = at[near], most[near]
+        if len(at):
+            others = counts[at]
+            apart = (np.maximum(others, counts[i]) - np.minimum(others, counts[i])).sum(axis=1, dtype=np.uint32)
+            at = at[apart <= most]
+            left.append(np.full(len(at), i))
+            right.append(at)
+    if not left:
+        return ids[:0], ids[:0]
+    a, b = np.concatenate(left), np.concatenate(right)
+    if hubs:
+        a, b = np.concatenate([a, b]), np.concatenate([b, a])
+        order = np.lexsort((b, -np.bincount(b, minlength=len(ids))[b], a))
+        a, first = np.unique(a[order], return_index=True)
+        b = b[order][first]
+    return np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b])
+
+
+def _paired(hubs: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def pairs(cell: pa.Table) -> pa.RecordBatch:
+        ids, roots, parts, sizes = (cell[c].to_numpy() for c in ("doc_id", "root", "part", "size"))
+        counts = np.frombuffer(b"".join(cell["counts"].to_pylist()), np.uint8).reshape(-1, BINS)
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in _near_counts(
+            ids, roots, parts, sizes, counts, hubs)], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come sorted by cell; the last cell of a batch may go on in the next one.
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            cells = np.stack([rows[c].to_numpy() for c in ("key", "low", "high")])
+            starts = [0, *(np.flatnonzero((cells[:, 1:] != cells[:, :-1]).any(axis=0)) + 1).tolist()]
+            for start, end in zip(starts, starts[1:]):
+                yield pairs(rows.slice(start, end - start))
+            rest = rows.slice(starts[-1])
+        if rest is not None and rest.num_rows:
+            yield pairs(rest)
+
+    return run
+
+
+def _open_pairs(buckets: DataFrame, counts: DataFrame, roots: DataFrame, hubs: bool) -> DataFrame:
+    """Pairs (``a`` > ``b``) that share a bucket but no class yet, and whose word counts allow a link.
+
+    A large bucket is dealt into parts, and each two parts meet in a cell of
+    their own, so that no task has to hold or compare a whole bucket.
+    """
+    rooted = buckets.where("n > 3").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", "n", F.coalesce("root", "doc_id").alias("root"))
+    mixed = _stored(rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where(
+        "least < most").select("key"), "mixed-buckets")
+    parts = F.ceil(F.col("n") / PART).cast("int")
+    dealt = rooted.join(mixed, "key").join(counts, "doc_id").withColumn("part", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
+    cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
+        "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+        "doc_id", "root", "part", "size", "counts")
+    return cells.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(
+        _paired(hubs), "a long, b long").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (its component's smallest node) for all linked nodes, from pairs of integers ``a`` and ``b``.
 
@@ -201,20 +297,32 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     rows without an id are left out. An empty table gives no rows.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = _stored(texts.mapInArrow(_sketched, "doc_id long, wording binary, keys array<long>"), "order-sketches")
+    sketches = _stored(texts.mapInArrow(
+        _sketched, "doc_id long, wording binary, keys array<long>, size long, counts binary"), "order-sketches")
     wordings = sketches.groupBy("wording").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     several = _stored(wordings.where("n > 1").select("wording", "first"), "equal-wordings")
-    members = _stored(sketches.join(several, "wording", "left").select(
-        "doc_id", F.coalesce("first", "doc_id").alias("first"), "keys"), "wording-members")
-    pairs = _stored(_candidates(members.where("doc_id = first")), "candidate-pairs")
+    joined = sketches.join(several, "wording", "left").withColumn("first", F.coalesce("first", "doc_id"))
+    members = _stored(joined.select("doc_id", "first"), "wording-members")
     own = texts.dropDuplicates(["doc_id"]) if members.count() != members.select("doc_id").distinct().count() else texts
-    with_a = pairs.join(own.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
-    with_both = with_a.join(own.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b")
-    links = _stored(with_both.select("a", "b", "a_text", "b_text").mapInArrow(_verified, "a long, b long"), "verified-links")
+    buckets = _stored(_buckets(joined.where("doc_id = first")), "bucket-members")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = _stored(pairs, "candidate-pairs")
+        with_a = pairs.join(own.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
+        with_both = with_a.join(own.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b")
+        return _stored(with_both.select("a", "b", "a_text", "b_text").mapInArrow(_verified, "a long, b long"), "verified-links")
+
+    links = verified(_candidates(buckets))
     roots = _stored(components(links), "components")
+    # Partners of many come first: they join most of a bucket, so that few pairs are left to align.
+    for hubs in (True, False):
+        found = verified(_open_pairs(buckets, sketches.select("doc_id", "size", "counts"), roots, hubs))
+        if not found.isEmpty():
+            links = links.union(found)
+            roots = _stored(components(links), "components")
     counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     classes = _stored(roots.join(counts, "node"), "classes")
-    joined = members.select("doc_id", "first").join(classes, F.col("first") == F.col("node"), "left")
+    joined = members.join(classes, F.col("first") == F.col("node"), "left")
     class_id = F.coalesce("root", "first")
     return joined.select("doc_id", class_id.alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                          (F.col("doc_id") == class_id).alias("kept"))

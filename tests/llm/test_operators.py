@@ -152,7 +152,24 @@ def test_a_repeated_run_changes_only_its_own_label():
 
 def test_every_pair_of_a_bucket_of_three_is_compared(spark):
     buckets = spark.createDataFrame([(i, [key]) for i, key in [(1, 7), (2, 7), (3, 7), (4, 8)]], "doc_id long, keys array<long>")
-    assert {tuple(r) for r in order_minhash._candidates(buckets).collect()} == {(2, 1), (3, 1), (3, 2)}
+    assert {tuple(r) for r in order_minhash._candidates(order_minhash._buckets(buckets)).collect()} == {(2, 1), (3, 1), (3, 2)}
+
+
+def _edited(rng, words, share, word):
+    """``words`` with exactly ``share`` of them replaced, at scattered places."""
+    at = set(rng.sample(range(len(words)), round(share * len(words))))
+    return [word() if i in at else w for i, w in enumerate(words)]
+
+
+def test_copies_that_only_match_their_original_join_its_class(spark, monkeypatch):
+    monkeypatch.setattr(order_minhash, "PART", 20)
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    original = [word() for _ in range(200)]
+    rows = [(i, " ".join(original if i == 300 else _edited(rng, original, 0.15, word))) for i in range(600)]
+    found = order_minhash.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    linked = sum(r.class_id == 0 for r in found)
+    assert len(found) == 600 and linked >= 400
 
 
 def test_components_follow_long_chains(spark):
