@@ -26,10 +26,13 @@ from pyspark.sql import functions as F
 from funnelcast.session import fresh_path
 
 K = 5
-SKETCHES = 16
+#: At a similarity of 0.8, two long texts share one sketch in 25.
+SKETCHES = 100
 #: K-mers in a sketch.
 ELL = 2
 SIMILARITY = 0.8
+#: Texts of up to so many words also meet by each run of ``SHORT_K`` words.
+SHORT, SHORT_K = 64, 3
 #: Words are counted in so many bins by their hash.
 BINS = 256
 #: Documents in a part of a large bucket.
@@ -84,6 +87,19 @@ def order_sketches(words: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def short_keys(words: np.ndarray) -> np.ndarray:
+    """Keys of a short text, one of which it shares with every similar short text.
+
+    Of ``n`` words, at least ``n - n // 5`` stay in place, in at most
+    ``n // 5 + 1`` runs. One of these has three words or more; in texts of five
+    words, two.
+    """
+    if len(words) > SHORT:
+        return np.empty(0, dtype=np.int64)
+    runs = _runs(words, SHORT_K)
+    return (np.concatenate([runs, _runs(words, 2)]) if len(words) <= 5 else runs).view(np.int64)
+
+
 def within_distance(a: list[str], b: list[str], most: int) -> bool:
     """Whether at most ``most`` words have to be inserted, deleted or replaced to turn ``a`` into ``b``.
 
@@ -142,7 +158,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             words = (text.as_py() or "").split()
             hashes = words_hash(words)
-            keys = order_sketches(hashes) if words else []
+            keys = np.concatenate([order_sketches(hashes), short_keys(hashes)]) if words else []
             counts = np.minimum(np.bincount((hashes % np.uint64(BINS)).astype(np.int64), minlength=BINS), 255)
             rows.append((doc_id, xxhash.xxh3_128_digest(hashes.tobytes()), keys, len(words), counts.astype(np.uint8).tobytes()))
         columns = zip(*rows) if rows else [()] * 5

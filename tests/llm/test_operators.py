@@ -169,7 +169,21 @@ def test_copies_that_only_match_their_original_join_its_class(spark, monkeypatch
     rows = [(i, " ".join(original if i == 300 else _edited(rng, original, 0.15, word))) for i in range(600)]
     found = order_minhash.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     linked = sum(r.class_id == 0 for r in found)
-    assert len(found) == 600 and linked >= 400
+    assert len(found) == 600 and linked >= 594
+
+
+def test_similar_pairs_share_a_sketch():
+    rng = random.Random(12)
+    word = lambda: rng.getrandbits(63)
+    keys = lambda words: {*order_minhash.order_sketches(np.array(words, np.uint64)).tolist(),
+                          *order_minhash.short_keys(np.array(words, np.uint64)).tolist()}
+    for share, least in ((0.1, 0.99), (0.15, 0.98), (0.2, 0.95)):
+        texts = [[word() for _ in range(300)] for _ in range(300)]
+        assert sum(bool(keys(t) & keys(_edited(rng, t, share, word))) for t in texts) >= least * 300
+    for n in range(5, 65):
+        for _ in range(20):
+            text = [word() for _ in range(n)]
+            assert keys(text) & keys(_edited(rng, text, n // 5 / n, word))
 
 
 def test_components_follow_long_chains(spark):
