@@ -36,14 +36,17 @@ def _named(rows: DataFrame, content: str) -> DataFrame:
         "name", F.struct("hash", F.coalesce("rank", F.lit(0)).alias("rank"))).drop("hash", "rank", content)
 
 
+def _folded() -> Column:
+    return F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
+
+
 def text_identities(docs: DataFrame, text: Column | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``text_sha256`` and ``identity``, equal for equal texts only.
 
     A text counts with A to Z in lower case and a null as empty. Repeated rows
     (one ``doc_id`` with one text) count once. Other columns are ignored.
     """
-    text = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    whole = docs.select("doc_id", text.alias("text"))
+    whole = docs.select("doc_id", _folded().alias("text"))
     n = F.greatest(F.ceil(F.length("text") / BLOCK), F.lit(1)).cast("int")
     blocks = whole.select(
         "doc_id", F.sha2("text", 256).alias("text_sha256"), n.alias("n"),
@@ -88,6 +91,19 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each text, the one of :func:`exact_groups`."""
-    dropped = _stored(exact_groups(docs).where(~F.col("kept")).select("doc_id"), "dropped-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row for each text, the one of :func:`exact_groups`.
+
+    Rows are told apart by ``doc_id`` and text, so an id that stands for several
+    texts keeps those without a copy. Of rows with the same id and text, one stays.
+    """
+    key = [F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256")]
+    rows = docs.withColumn("_text_sha256", F.sha2(_folded(), 256))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_sha256") == F.col("_sha256"))
+    dropped = _stored(exact_groups(docs).where(~F.col("kept")).select(*key), "dropped-copies")
+    left = rows.join(dropped, same, "left_anti")
+    counts = rows.groupBy("doc_id", F.col("_text_sha256").alias("text_sha256")).agg(F.count("*").alias("n"))
+    repeated = _stored(counts.where("n > 1").select(*key), "repeated-rows")
+    if not repeated.isEmpty():
+        once = left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_text_sha256"])
+        left = left.join(repeated, same, "left_anti").union(once)
+    return left.select(*docs.columns)

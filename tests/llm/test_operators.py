@@ -116,6 +116,12 @@ def test_blocks_that_share_a_hash_keep_different_names(spark, monkeypatch):
     assert sorted((r.doc_id, r.keep_id) for r in block_names.exact_groups(same_length).collect()) == [(1, 3), (2, 2), (3, 3)]
 
 
+def test_dropping_copies_tells_rows_apart_by_id_and_text(spark):
+    rows = [(5, "A"), (5, "B"), (9, "A"), (9, "A"), (None, "C"), (None, "C"), (None, "A"), (7, "D")]
+    left = block_names.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == [(5, "B"), (7, "D"), (9, "A"), (None, "C")]
+
+
 def test_alignment_agrees_with_the_full_table():
     rng = random.Random(2)
     for _ in range(800):
