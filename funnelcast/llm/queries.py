@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.llm import (block_names, elias_fano, hilbert, host_rules, merge_tree, order_minhash, packing,
-                            passage_attention, personal_data)
+from funnelcast.llm import (block_names, elias_fano, hilbert, host_rules, importance, merge_tree, merkle, order_minhash,
+                            packing, passage_attention, personal_data)
 from funnelcast.llm.word_ids import tokenizer_path
 from funnelcast.session import fresh_path
 from funnelcast.sources.tables import read_table
@@ -88,3 +88,30 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = documents(spark, sf_dir)
     scores = passage_attention.score_documents(docs, passage_attention.train(docs, labels))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def target_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weight of every document towards the texts of ``benchmark``, and the rank of the tenth that is drawn."""
+    drawn = importance.resample(documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"), percent=10)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def manifest_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write a manifest of all documents and check a later state of them, in which a seventh has one character more."""
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+
+    def digest(n_chars: Column) -> Column:
+        return merkle.row_digest("doc_id", "source", "lang", n_chars, "text")
+
+    leaves = documents(spark, sf_dir).select(
+        F.col("doc_id").alias("name"), F.col("lang").alias("tree"), digest(F.col("n_chars")).alias("digest"),
+        F.when(changed, digest(F.col("n_chars") + 1)).alias("changed"))
+    path = fresh_path(spark, "manifest")
+    merkle.write_manifest(leaves, path)
+    root = F.lit(merkle.manifest_root(spark, path))
+    found = merkle.proofs(spark, path).withColumn(
+        "folded_root", merkle.folded(F.coalesce("changed", "digest"), "steps"))
+    return found.select(
+        F.col("name").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", root.alias("root"),
+        F.sha2(merkle.siblings("steps"), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == root).alias("verified"), F.col("tree").alias("lang"))
