@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.llm import (block_names, elias_fano, hilbert, host_rules, importance, merge_tree, merkle, order_minhash,
-                            packing, passage_attention, personal_data)
+                            packing, passage_attention, personal_data, toxicity)
 from funnelcast.llm.word_ids import tokenizer_path
 from funnelcast.session import fresh_path
 from funnelcast.sources.tables import read_table
@@ -115,3 +115,12 @@ def manifest_check(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("name").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", root.alias("root"),
         F.sha2(merkle.siblings("steps"), 256).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == root).alias("verified"), F.col("tree").alias("lang"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from three quarters of the labels; the other quarter is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    docs = documents(spark, sf_dir)
+    scores = toxicity.score_documents(docs, toxicity.train(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
