@@ -17,7 +17,9 @@ from funnelcast.operators import findings as fd
 from funnelcast.operators import funnel as fn
 from funnelcast.operators import segments as sg
 from funnelcast.session import fresh_path
-from funnelcast.sources.tables import definition, read_events
+from funnelcast.sources import csv_lines
+from funnelcast.sources.tables import definition, read_events, read_raw_lines
+from funnelcast.spec import FunnelSpec
 
 STANDARD_FUNNEL = 1
 
@@ -176,3 +178,36 @@ def sink_findings_json(spark: SparkSession, base_dir: str, funnel_id: int = STAN
 def diagnosis_report(spark: SparkSession, base_dir: str, funnel_id: int = STANDARD_FUNNEL) -> DataFrame:
     """The markdown readout of the standard funnel's findings."""
     return fd.diagnosis_markdown(analyze_findings(spark, base_dir, funnel_id))
+
+
+def analyze_csv_lines(lines: DataFrame, spec: FunnelSpec, json_path: str) -> DataFrame:
+    """From the lines of event CSV files to the segments that convert differently, by every attribute in their headers.
+
+    ``lines`` has ``file_name``, ``line_no`` and ``line``. All columns but user,
+    step and time are attributes, in the order of their names; those of ``spec``
+    are not used. The whole findings document is written to ``json_path``. The
+    job fails when no user reaches the first step.
+    """
+    parsed = csv_lines.scan_events_csv(lines).where(F.col(spec.user_col).isNotNull()).withColumn(
+        "__line", F.struct("file_name", "line_no"))
+    # Parsing is the costly part, and two passes over the events follow.
+    events = parsed.drop("file_name", "line_no").checkpoint()
+    attributes = sorted(set(events.columns) - {spec.user_col, spec.step_col, spec.time_col, "event_time", "__line"})
+    timed = spec.with_(time_col="event_time", tiebreak_col="__line", attributes=tuple(attributes))
+    findings = fd.build_findings(events, sg.SegmentScan(events, timed)).checkpoint()
+    write_findings_json(findings, json_path)
+    segments = findings.select(F.posexplode("divergent_segments").alias("at", "s"))
+    return segments.select(
+        (F.col("at") + 1).alias("rank"), *[f"s.{c}" for c in dv.DIVERGENT_COLUMNS if c != "rank"],
+        F.transform("s.divergent_steps", lambda step: step["step_name"]).alias("divergent_steps"))
+
+
+def analyze_csv_folder(spark: SparkSession, path: str, spec: FunnelSpec, json_path: str) -> DataFrame:
+    """``analyze_csv_lines`` for the event CSV files under ``path``."""
+    return analyze_csv_lines(csv_lines.read_csv_export_files(spark, path), spec, json_path)
+
+
+def analyze_event_csv_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Divergent segments of the exported event files, over every attribute column that they carry."""
+    return analyze_csv_lines(read_raw_lines(spark, base_dir), definition(spark, base_dir, STANDARD_FUNNEL),
+                             fresh_path(spark, "csv-findings"))

@@ -158,6 +158,60 @@ def test_csv_files_on_disk_load_by_their_own_headers(spark, tmp_path):
     assert [(r.line_no, r.reason) for r in bad] == [(3, "field_count")]
 
 
+def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    """Lines keep their numbers where a file is split, and all splits together give each line once."""
+    folder = tmp_path / "large"
+    folder.mkdir()
+    # Made-up lines of uneven length, some empty, some ending with a carriage return; the last has no line break.
+    lines = ["user_id,step_name,timestamp"] + [f"u{i}," + "x" * (i * 37 % 90) if i % 11 else "" for i in range(5000)]
+    (folder / "one.csv").write_text("\n".join(line + "\r" * (i % 3 == 0) for i, line in enumerate(lines)) + "end", newline="")
+    (folder / "two.csv").write_text("a\n\n", newline="")
+    (folder / "empty.csv").write_text("")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "20000")
+    try:
+        assert spark.read.text(str(folder), lineSep="\n").rdd.getNumPartitions() > 8
+        found = csv_lines.read_csv_export_files(spark, str(folder)).collect()
+    finally:
+        spark.conf.set(key, before)
+    got = {}
+    for row in sorted(found):
+        got.setdefault(row.file_name.rsplit("/", 1)[-1], []).append((row.line_no, row.line))
+    last = lines[-1] + "\r" * ((len(lines) - 1) % 3 == 0) + "end"
+    assert got == {"one.csv": list(enumerate([*lines[:-1], last], 1)), "two.csv": [(1, "a"), (2, "")]}
+
+
+def test_csv_files_with_an_own_attribute_lead_to_findings(spark, tmp_path):
+    import json
+
+    from funnelcast.plans import analysis, io
+    from funnelcast.spec import FunnelSpec
+
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    # Made-up shoppers: those on the gold plan all buy, of the others one in four does. Only some files carry the plan.
+    with_plan, without = ["plan,user_id,step_name,timestamp"], ["user_id,timestamp,step_name"]
+    for i in range(2400):
+        plan = "gold" if i % 2 else "basic"
+        rows = with_plan if i % 3 else without
+        for k, step in enumerate(["see", "buy"][: 1 + (plan == "gold" or i % 8 == 0)]):
+            time = f"2026-01-01T00:00:0{k}"
+            rows.append(f"{plan},u{i},{step},{time}" if i % 3 else f"u{i},{time},{step}")
+    (folder / "a.csv").write_text("\n".join(with_plan))
+    (folder / "b.csv").write_text("\n".join(without))
+    path = str(tmp_path / "findings")
+    found = analysis.analyze_csv_folder(spark, str(folder), FunnelSpec(("see", "buy")), path).collect()
+    whole = (1200 + 300) / 2400
+    assert [(r.rank, r.segment_column, r.segment_value, r.segment_n, r.direction, r.divergent_steps) for r in found] == [
+        (1, "plan", "basic", 800, "lower", ["see"]), (2, "plan", "gold", 800, "higher", ["see"])]
+    assert [round(r.end_to_end_delta_pp, 9) for r in found] == [0.25 - whole, 1 - whole]
+    document = json.loads(spark.read.text(path, wholetext=True).first().value)
+    assert document["attribute_columns_analyzed"] == ["plan"] and document["overall"]["total_users"] == 2400
+    table = io.load_csv_folder(spark, str(folder), str(tmp_path / "table"), str(tmp_path / "bad"))
+    assert table.where("plan = 'gold'").select("user_id").distinct().count() == 800
+
+
 def test_default_generated_log_meets_its_stated_rates(spark):
     log = synth.generate_event_log(spark)
     counts = {r.step_name: r["count"] for r in log.groupBy("step_name").count().collect()}
