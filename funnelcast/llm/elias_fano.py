@@ -27,7 +27,7 @@ from funnelcast.llm.word_ids import text_encoder
 CHUNK_TOKENS = 1 << 20
 #: Every so many documents the position of a set bit is stored, where a select begins to look.
 SAMPLE = 256
-CHUNK_SCHEMA = ("part int, chunk int, n_docs long, n_tokens long, n_unnamed int, first_doc long, id_bytes int, "
+CHUNK_SCHEMA = ("part int, chunk int, start long, n_docs long, n_tokens long, n_unnamed int, first_doc long, id_bytes int, "
                 "ids binary, ends binary, doc_ids binary")
 
 
@@ -99,14 +99,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(tokenizer)
         width = 2 if encode.n_ids <= 1 << 16 and end_id < 1 << 16 else 4
-        part, n, names, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
+        part, n, before, names, texts, size = TaskContext.get().partitionId(), 0, 0, [], [], 0
 
         def chunk() -> pa.RecordBatch:
             ids, sizes = np.concatenate(texts), np.concatenate([x for x, _ in names])
             given = np.concatenate([x for _, x in names])
             known = given[~np.isnan(given.astype(float))].astype(np.int64) if given.dtype == object else given
             first = int(known[0]) if len(known) else 0
-            row = [part, n, len(sizes), len(ids), len(given) - len(known), first, width,
+            row = [part, n, before, len(sizes), len(ids), len(given) - len(known), first, width,
                    ids.astype(f"<u{width}").tobytes(), EliasFano.of(np.cumsum(sizes)).to_bytes(),
                    EliasFano.of(known - first).to_bytes()]
             return pa.RecordBatch.from_arrays([pa.array([x]).cast(t) for x, t in zip(row, ARROW_TYPES)], ARROW_NAMES)
@@ -123,7 +123,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 size += len(ids)
                 if size >= CHUNK_TOKENS:
                     yield chunk()
-                    n, names, texts, size = n + 1, [], [], 0
+                    n, before, names, texts, size = n + 1, before + size, [], [], 0
         if size:
             yield chunk()
 
@@ -143,9 +143,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``ids`` holds little-endian unsigned 32-bit integers, the end id included.
     """
     chunks = spark.read.schema(CHUNK_SCHEMA).parquet(path)
-    # One row per million ids, so that a single task can add them up.
-    before = W.orderBy("part", "chunk").rowsBetween(W.unboundedPreceding, -1)
-    bases = chunks.select("part", "chunk", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
+    # One row for each part; where a chunk starts within its part is stored with it.
+    parts = chunks.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)
+    bases = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,16 +154,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ends = EliasFano.from_bytes(row["ends"]).all()
                 ids = np.frombuffer(row["ids"], dtype=f"<u{row['id_bytes']}").astype("<u4")
                 known = EliasFano.from_bytes(row["doc_ids"]).all() + row["first_doc"]
-                starts = np.concatenate([[0], ends[:-1]])
+                sizes = np.diff(ends, prepend=0)
                 raw = pa.Array.from_buffers(pa.binary(), len(ends), [
                     None, pa.py_buffer(np.concatenate([[0], ends * 4]).astype("<i4")), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["part"]] * len(ends), pa.int32()), pa.array([row["chunk"]] * len(ends), pa.int32()),
+                    [pa.array(np.full(len(ends), row["part"]), pa.int32()),
                      pa.concat_arrays([pa.nulls(row["n_unnamed"], pa.int64()), pa.array(known, pa.int64())]),
-                     pa.array(starts, pa.int64()), pa.array(ends - starts, pa.int64()), raw],
-                    ["part", "chunk", "doc_id", "start", "n_tokens", "ids"])
+                     pa.array(row["start"] + ends - sizes, pa.int64()), pa.array(sizes, pa.int64()), raw],
+                    ["part", "doc_id", "start", "n_tokens", "ids"])
 
-    read = chunks.select("part", "chunk", "n_unnamed", "first_doc", "id_bytes", "ids", "ends", "doc_ids").mapInArrow(
-        documents, "part int, chunk int, doc_id long, start long, n_tokens long, ids binary")
-    return read.join(bases, ["part", "chunk"]).select(
+    read = chunks.select("part", "start", "n_unnamed", "first_doc", "id_bytes", "ids", "ends", "doc_ids").mapInArrow(
+        documents, "part int, doc_id long, start long, n_tokens long, ids binary")
+    return read.join(F.broadcast(bases), "part").select(
         "doc_id", (F.col("base") + F.col("start")).alias("start"), "n_tokens", "ids")

@@ -6,10 +6,11 @@ first in a random order of all k-mers and keeps them in the order of the text:
 two documents share it with a chance that grows with their edit similarity, not
 only with the words they have in common. Documents that share a sketch lie in
 one bucket. They are compared by aligning their words within a band around the
-diagonal, and linked where enough words stay in place. The first and the last
-document of a bucket are compared with all others; then all pairs are looked at
-that are not in one class yet, and aligned unless their word counts differ too
-much for a link.
+diagonal, and linked where enough words stay in place. Each document is first
+compared with one other: the one that most often is the first or last of its
+buckets. Copies of one text so come into one class with one comparison each. Then
+all pairs of a bucket are looked at that are not in one class yet, and aligned
+unless their word counts differ too much for a link.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.session import fresh_path
@@ -188,35 +189,30 @@ def _buckets(wordings: DataFrame) -> DataFrame:
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
-    """Pairs (``a`` > ``b``) of a document and the first or last document of a bucket that it lies in.
-
-    With both ends, all pairs of a bucket of up to three are compared.
-    """
-    return buckets.select("doc_id", F.explode(F.array("first", "last")).alias("end")).where("doc_id != end").select(
-        F.greatest("doc_id", "end").alias("a"), F.least("doc_id", "end").alias("b")).distinct()
+    """One pair (``a`` > ``b``) for each document, with the one that is most often at an end of its buckets."""
+    ends = buckets.select("doc_id", F.explode(F.array("first", "last")).alias("end")).where("doc_id != end")
+    partners = ends.groupBy("doc_id").agg(F.mode("end", True).alias("end"))
+    return partners.select(F.greatest("doc_id", "end").alias("a"), F.least("doc_id", "end").alias("b")).distinct()
 
 
-def _near_counts(ids: np.ndarray, roots: np.ndarray, parts: np.ndarray, sizes: np.ndarray, counts: np.ndarray,
+def _near_counts(ids: np.ndarray, roots: np.ndarray, visiting: np.ndarray, sizes: np.ndarray, counts: np.ndarray,
                  hubs: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of different classes, and of different parts if there are two, whose word counts allow a link.
+    """Pairs of a visiting and another document, of different classes, whose word counts allow a link.
 
     One edit changes the counts by two at most, so no link is lost. With
     ``hubs``, each document only meets the one of its partners that has most
     partners.
     """
-    split = parts.min() != parts.max()
+    others = np.flatnonzero(~visiting)
     left, right = [], []
-    for i in range(len(ids) - 1):
-        at = roots[i + 1 :] != roots[i]
-        if split:
-            at &= parts[i + 1 :] != parts[i]
-        at = np.flatnonzero(at) + i + 1
+    for i in np.flatnonzero(visiting):
+        at = others[roots[others] != roots[i]]
         most = 2 * (np.maximum(sizes[at], sizes[i]) * (1 - SIMILARITY) + 1e-9).astype(np.int64)
         near = np.abs(sizes[at] - sizes[i]) * 2 <= most
         at, most = at[near], most[near]
         if len(at):
-            others = counts[at]
-            apart = (np.maximum(others, counts[i]) - np.minimum(others, counts[i])).sum(axis=1, dtype=np.uint32)
+            each = counts[at]
+            apart = (np.maximum(each, counts[i]) - np.minimum(each, counts[i])).sum(axis=1, dtype=np.uint32)
             at = at[apart <= most]
             left.append(np.full(len(at), i))
             right.append(at)
@@ -233,10 +229,10 @@ def _near_counts(ids: np.ndarray, roots: np.ndarray, parts: np.ndarray, sizes: n
 
 def _paired(hubs: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pairs(cell: pa.Table) -> pa.RecordBatch:
-        ids, roots, parts, sizes = (cell[c].to_numpy() for c in ("doc_id", "root", "part", "size"))
+        ids, roots, visiting, sizes = (cell[c].to_numpy() for c in ("doc_id", "root", "visiting", "size"))
         counts = np.frombuffer(b"".join(cell["counts"].to_pylist()), np.uint8).reshape(-1, BINS)
         return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in _near_counts(
-            ids, roots, parts, sizes, counts, hubs)], ["a", "b"])
+            ids, roots, visiting, sizes, counts, hubs)], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come sorted by cell; the last cell of a batch may go on in the next one.
@@ -258,18 +254,31 @@ def _paired(hubs: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 def _open_pairs(buckets: DataFrame, counts: DataFrame, roots: DataFrame, hubs: bool) -> DataFrame:
     """Pairs (``a`` > ``b``) that share a bucket but no class yet, and whose word counts allow a link.
 
-    A large bucket is dealt into parts, and each two parts meet in a cell of
-    their own, so that no task has to hold or compare a whole bucket.
+    Documents of a bucket's most frequent class needn't be compared with each
+    other, so only those of other classes visit them. A large bucket is dealt
+    into parts, and its visitors too; each part meets each part of the visitors
+    in a cell of its own. So no task has to hold or compare a whole bucket, and
+    copies of a common text are not repeated for each other.
     """
-    rooted = buckets.where("n > 3").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", "n", F.coalesce("root", "doc_id").alias("root"))
-    mixed = _stored(rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where(
-        "least < most").select("key"), "mixed-buckets")
+    rooted = buckets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    sizes = rooted.groupBy("key", "root").agg(F.count("*").alias("of_root"))
+    mixed = _stored(sizes.groupBy("key").agg(
+        F.max_by("root", F.struct("of_root", "root")).alias("main"), F.sum("of_root").alias("n"),
+        F.max("of_root").alias("most")).where("n > most"), "mixed-buckets")
     parts = F.ceil(F.col("n") / PART).cast("int")
-    dealt = rooted.join(mixed, "key").join(counts, "doc_id").withColumn("part", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
-    cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
-        "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-        "doc_id", "root", "part", "size", "counts")
+    visitor_parts = F.ceil((F.col("n") - F.col("most")) / PART).cast("int")
+    dealt = rooted.join(mixed, "key").join(counts, "doc_id").withColumns({
+        "part": F.pmod(F.xxhash64("doc_id"), parts).cast("int"),
+        "visitor_part": F.pmod(F.xxhash64("doc_id"), visitor_parts).cast("int")})
+
+    def cell(low: Column, high: Column, visiting: bool) -> Column:
+        return F.struct(low.alias("low"), high.alias("high"), F.lit(visiting).alias("visiting"))
+
+    at_home = F.transform(F.sequence(F.lit(0), visitor_parts - 1), lambda i: cell(F.col("part"), i, False))
+    away = F.transform(F.sequence(F.lit(0), parts - 1), lambda i: cell(i, F.col("visitor_part"), True))
+    places = F.when(F.col("root") == F.col("main"), at_home).otherwise(F.concat(at_home, away))
+    cells = dealt.select("key", "doc_id", "root", "size", "counts", F.inline(places))
     return cells.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(
         _paired(hubs), "a long, b long").distinct()
 
@@ -318,8 +327,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     wordings = sketches.groupBy("wording").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     several = _stored(wordings.where("n > 1").select("wording", "first"), "equal-wordings")
     joined = sketches.join(several, "wording", "left").withColumn("first", F.coalesce("first", "doc_id"))
-    members = _stored(joined.select("doc_id", "first"), "wording-members")
-    own = texts.dropDuplicates(["doc_id"]) if members.count() != members.select("doc_id").distinct().count() else texts
+    members, own = _stored(joined.select("doc_id", "first"), "wording-members"), texts
+    if members.count() != members.select("doc_id").distinct().count():
+        members, own = members.groupBy("doc_id").agg(F.min("first").alias("first")), texts.dropDuplicates(["doc_id"])
     buckets = _stored(_buckets(joined.where("doc_id = first")), "bucket-members")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -345,6 +355,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class; documents without an id stay."""
+    """``docs`` with one document of each class.
+
+    Documents without an id stay, and so do all rows of an id that stands for
+    several texts, as the search knows only one of them.
+    """
     dropped = _stored(near_duplicate_classes(docs).where(~F.col("kept")).select("doc_id"), "dropped-near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    versions = docs.select("doc_id", F.xxhash64("text").alias("text")).join(dropped, "doc_id", "left_semi").groupBy(
+        "doc_id").agg(F.min("text").alias("low"), F.max("text").alias("high"))
+    single = _stored(versions.where("low = high").select("doc_id"), "dropped-single-texts")
+    return docs.join(single, "doc_id", "left_anti").select(*docs.columns)

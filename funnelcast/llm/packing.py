@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,24 +30,39 @@ PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence
 
 
 def difference(sizes: list[int], k: int) -> list[list[int]]:
-    """Deal items to ``k`` groups of near-equal total size; each group lists its items' indexes."""
-    heap = []
-    for i, size in enumerate(sizes):
-        sums = np.zeros(k, dtype=np.int64)
-        sums[0] = size
-        heap.append((-size, i, sums, [[i]] + [[] for _ in range(k - 1)]))
+    """Deal items to ``k`` groups of near-equal total size; each group lists its items' indexes.
+
+    A partial partition lists only the groups that hold items, fullest first, as
+    (size above its emptiest group, items); items are a chain of merged pairs.
+    """
+    if k == 1:
+        return [list(range(len(sizes)))]
+    heap = [(-size, i, [(size, i)]) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
     order = len(heap)
     while len(heap) > 1:
-        _, _, a, in_a = heapq.heappop(heap)
-        _, _, b, in_b = heapq.heappop(heap)
-        sums = a + b[::-1]
-        rank = np.argsort(-sums, kind="stable")
-        groups = [x + y for x, y in zip(in_a, reversed(in_b))]
-        sums = sums[rank] - sums[rank[-1]]
-        heapq.heappush(heap, (-int(sums[0]), order, sums, [groups[r] for r in rank]))
+        _, _, a = heapq.heappop(heap)
+        _, _, b = heapq.heappop(heap)
+        # The fullest groups of one meet the emptiest of the other; while there is room, these hold nothing.
+        shared = max(0, len(a) + len(b) - k)
+        groups = a[: len(a) - shared] + b[: len(b) - shared]
+        groups += [(x + y, (in_x, in_y)) for (x, in_x), (y, in_y) in zip(a[len(a) - shared :], reversed(b[len(b) - shared :]))]
+        groups.sort(key=itemgetter(0), reverse=True)
+        if len(groups) == k and (least := groups[-1][0]):
+            groups = [(size - least, items) for size, items in groups]
+        heapq.heappush(heap, (-groups[0][0], order, groups))
         order += 1
-    return heap[0][3] if heap else [[] for _ in range(k)]
+    found = []
+    for _, items in heap[0][2] if heap else []:
+        stack, members = [items], []
+        while stack:
+            item = stack.pop()
+            if isinstance(item, tuple):
+                stack.extend(item)
+            else:
+                members.append(item)
+        found.append(members)
+    return found + [[] for _ in range(k - len(found))]
 
 
 def fill_windows(sizes: list[int], capacity: int) -> list[list[int]]:

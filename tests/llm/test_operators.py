@@ -156,9 +156,45 @@ def test_a_repeated_run_changes_only_its_own_label():
     assert len(set(once)) == 96 and set(once) < set(twice) and len(set(twice)) == 104
 
 
-def test_every_pair_of_a_bucket_of_three_is_compared(spark):
-    buckets = spark.createDataFrame([(i, [key]) for i, key in [(1, 7), (2, 7), (3, 7), (4, 8)]], "doc_id long, keys array<long>")
-    assert {tuple(r) for r in order_minhash._candidates(order_minhash._buckets(buckets)).collect()} == {(2, 1), (3, 1), (3, 2)}
+@pytest.mark.parametrize("part", [1000, 2])
+def test_every_pair_of_a_bucket_is_looked_at_unless_in_one_class(spark, monkeypatch, part):
+    monkeypatch.setattr(order_minhash, "PART", part)
+    buckets = spark.createDataFrame([(i, [key]) for i, key in [*((i, 7) for i in range(1, 8)), (8, 8)]], "doc_id long, keys array<long>")
+    counts = spark.range(9).select(F.col("id").alias("doc_id"), F.lit(30).cast("long").alias("size"),
+                                   F.lit(bytes(order_minhash.BINS)).alias("counts"))
+    roots = {5: 3, 6: 3, 7: 3, 3: 3, 2: 1, 1: 1}
+    known = spark.createDataFrame(list(roots.items()), "node long, root long")
+    found = order_minhash._open_pairs(order_minhash._buckets(buckets), counts, known, hubs=False)
+    assert {tuple(r) for r in found.collect()} == {
+        (a, b) for a in range(1, 8) for b in range(1, a) if roots.get(a, a) != roots.get(b, b)}
+
+
+def test_classes_match_all_pairs_in_plain_python(spark):
+    rng = random.Random(8)
+    bases = [[f"w{rng.randint(0, 400)}" for _ in range(n)] for n in (12, 60, 70, 300)]
+    rows = []
+    for i in range(80):
+        words = list(bases[i % 4])
+        for _ in range(rng.randint(0, len(words) // 10)):
+            words[rng.randrange(len(words))] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    rows += [(200, None), (201, ""), (90, "w1 w2 alone"), rows[5], (None, rows[3][1])]
+    expected = {i: i for i, _ in rows if i is not None}
+    texts = {i: text or "" for i, text in rows if i is not None}
+    for a in texts:
+        for b in texts:
+            if b < a and order_minhash.similar(texts[a], texts[b]) and expected[a] != expected[b]:
+                low, high = sorted((expected[a], expected[b]))
+                expected = {i: low if root == high else root for i, root in expected.items()}
+    found = order_minhash.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.class_id, r.kept) for r in found) == sorted((i, c, i == c) for i, c in expected.items())
+
+
+def test_dropping_near_copies_keeps_every_text_of_a_shared_id(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(3, text), (9, text + " more"), (9, "another text"), (7, text + " end"), (7, text + " end"), (None, text)]
+    left = order_minhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, [rows[0], rows[1], rows[2], rows[5]]))
 
 
 def _edited(rng, words, share, word):
