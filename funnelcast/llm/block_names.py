@@ -44,14 +44,15 @@ def text_identities(docs: DataFrame, text: Column | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``text_sha256`` and ``identity``, equal for equal texts only.
 
     A text counts with A to Z in lower case and a null as empty. Repeated rows
-    (one ``doc_id`` with one text) count once. Other columns are ignored.
+    (one ``doc_id`` with one text) count once. Other columns are ignored. A long
+    text is cut in one pass and its blocks are spread over tasks.
     """
     whole = docs.select("doc_id", _folded().alias("text"))
     n = F.greatest(F.ceil(F.length("text") / BLOCK), F.lit(1)).cast("int")
+    cut = F.when(n == 1, F.array("text")).otherwise(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0)))
     blocks = whole.select(
         "doc_id", F.sha2("text", 256).alias("text_sha256"), n.alias("n"),
-        F.posexplode(F.transform(F.sequence(F.lit(0), n - 1),
-                                 lambda i: F.substring("text", i * BLOCK + 1, F.lit(BLOCK)))).alias("at", "block"))
+        F.posexplode(cut).alias("at", "block"))
     names = _stored(_named(blocks, "block"), "block-names")
     level, done = 0, []
     longest = names.agg(F.max("n")).first()[0] or 1

@@ -50,22 +50,40 @@ def hilbert_place(cell: tuple[int, ...], bits: int) -> int:
     return place
 
 
-def text_order(column: Column | str) -> Column:
-    """A number that sorts as the first seven bytes of a text do, so that texts can be cut into ranges."""
-    code = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 7)), 14, "0")
-    return F.conv(code, 16, 10).cast("long")
+def text_cuts(values: DataFrame, name: str, shares: list[float]) -> list[str]:
+    """The texts of column ``name`` up to which these shares of all rows lie; a null counts as empty.
+
+    Rows are counted by whole value. The values are sorted over many tasks, each
+    of which only needs to know how many rows lie in the tasks before it.
+    """
+    counts = values.groupBy(F.coalesce(F.col(name), F.lit("")).alias("value")).agg(F.count("*").alias("n"))
+    path = fresh_path(values.sparkSession, "value-counts")
+    counts.repartitionByRange("value").select("*", F.spark_partition_id().alias("part")).write.parquet(path)
+    sorted_counts = values.sparkSession.read.parquet(path)
+    # One row per partition.
+    before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)
+    starts = sorted_counts.groupBy("part").agg(F.sum("n").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"), F.sum("n").over(W.partitionBy()).alias("all"))
+    up_to = F.col("start") + F.sum("n").over(W.partitionBy("part").orderBy("value"))
+    reached = sorted_counts.join(F.broadcast(starts), "part").select("value", (up_to / F.col("all")).alias("share"))
+    cuts = reached.agg(*[F.min(F.when(F.col("share") >= share, F.col("value"))) for share in shares]).first()
+    return [cut for cut in cuts if cut is not None]
 
 
 def curve_places(rows: DataFrame, dimensions: Mapping[str, Column], bits: int = BITS) -> Column:
-    """The Hilbert place of each row of ``rows`` by numeric ``dimensions``; a null falls into the lowest range."""
+    """The Hilbert place of each row of ``rows`` by numbers or texts; a null falls into the lowest range."""
     side = 1 << bits
-    values = rows.select(*[F.coalesce(column.cast("double"), F.lit(float("-inf"))).alias(name)
-                           for name, column in dimensions.items()])
     shares = [i / side for i in range(1, side)]
-    cuts = values.agg(*[F.percentile_approx(name, shares, 10_000).alias(name) for name in dimensions]).first()
+    values = rows.select(*[column.alias(name) for name, column in dimensions.items()])
+    texts = [name for name, kind in values.dtypes if kind == "string"]
+    columns = {name: column if name in texts else column.cast("double") for name, column in dimensions.items()}
+    numbers = [F.percentile_approx(F.coalesce(F.col(name).cast("double"), F.lit(float("-inf"))), shares, 10_000).alias(name)
+               for name in dimensions if name not in texts]
+    cuts = values.agg(*numbers).first().asDict() if numbers else {}
+    cuts |= {name: text_cuts(values, name, shares) for name in texts}
     cell = F.lit(0)
-    for name, column in dimensions.items():
-        above = sum((F.when(column.cast("double") > F.lit(cut), 1).otherwise(0) for cut in cuts[name] or []), F.lit(0))
+    for name, column in columns.items():
+        above = sum((F.when(column > F.lit(cut), 1).otherwise(0) for cut in cuts[name] or []), F.lit(0))
         cell = cell * side + above
     n = len(dimensions)
     places = [hilbert_place(tuple(i >> bits * (n - 1 - k) & side - 1 for k in range(n)), bits) for i in range(side**n)]

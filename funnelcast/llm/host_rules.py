@@ -110,9 +110,11 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     ``MAX_HOST_RATE``. Without a host only the text decides. Null and empty
     texts fail; repeated rows are judged alike; an empty table gives no rows.
     """
-    # Stored, as both the hosts' rates and the result need the counts.
+    # Counts are stored, as both the hosts' rates and the result need them. Stored rates have a known size,
+    # so that few hosts are sent to the documents and no frequent host gathers its documents in one task.
     judged = _stored(text_counts(docs, ["doc_id", host]).withColumn("base_failed", base_failed()), "text-counts")
-    rates = host_rates(judged, host).select(F.col(host).alias("_host"), F.col("rate").alias("host_rate"))
+    rates = _stored(host_rates(judged, host).select(
+        F.col(host).alias("_host"), F.col("rate").alias("host_rate")), "host-rates")
     bad = F.coalesce(F.col("host_rate") > MAX_HOST_RATE, F.lit(False))
     return judged.join(rates, F.col(host) == F.col("_host"), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
@@ -122,12 +124,13 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 def keep_passing(docs: DataFrame, host: str = "source") -> DataFrame:
     """``docs`` without the rows that :func:`judge_documents` rejects.
 
-    Texts are judged once and written with their verdict, so that only the rates
-    of hosts are joined and no text is shuffled.
+    Texts are judged once and written with their verdict. The rejected hosts are
+    written too: while their file is small enough to be broadcast, no text is
+    shuffled. Rows without a host are judged by their text alone.
     """
     columns = docs.columns
     counts = text_counts(docs.withColumn("_row", F.struct(*columns)), ["_row"])
     judged = _stored(counts.select("_row", base_failed().alias("base_failed")), "judged-documents")
     rates = host_rates(judged.select(F.col("_row")[host].alias(host), "base_failed"), host)
-    bad = rates.where(F.col("rate") > MAX_HOST_RATE).select(host)
+    bad = _stored(rates.where(F.col("rate") > MAX_HOST_RATE).select(host), "rejected-hosts")
     return judged.where(~F.col("base_failed")).select("_row.*").join(bad, host, "left_anti").select(*columns)

@@ -14,6 +14,7 @@ patterns whatever the size of the table, and only these counts reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,15 +39,21 @@ CALLING_CODES = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58
 CARD_ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|5))"
 RESERVED_ADDRESSES = r"^(?:0|10|127|192\.168|169\.254|22[4-9]|23[0-9]|24[0-9]|25[0-5])\."
 CREDENTIALS = r"(?i)(?:token|secret|password|passwd|api.?key|access.?key|auth)\W*$"
+#: Code points in the blocks from which pieces of a text are cut.
+BLOCK = 1024
+FAR = (1 << 31) - 1
 CUES = {"email": "mail|contact|write", "ip": r"\bip\b|host|server|address", "card": "card|visa|credit|iban|account",
         "phone": "phone|tel|call|mobile|fax", "secret": r"[=:]\s*[\"']?$"}
 
 
-def _running_total(values: Column) -> Column:
-    """Sums of the first 1, 2, ... values, in blocks so that long arrays take linear time."""
+def _running(values: Column, joined: Callable[[Column, Column], Column] = lambda a, b: a + b) -> Column:
+    """Sums of the first 1, 2, ... values, or what else ``joined`` makes of them and 0.
+
+    They are taken in blocks, so that long arrays take almost linear time.
+    """
     def sums(items: Column, of) -> Column:
         start = F.array(F.lit(0))
-        return F.aggregate(items, start, lambda acc, x: F.concat(acc, F.array(F.element_at(acc, -1) + of(x))))
+        return F.aggregate(items, start, lambda acc, x: F.concat(acc, F.array(joined(F.element_at(acc, -1), of(x)))))
 
     size = 256
     blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / size).cast("int")),
@@ -54,7 +61,7 @@ def _running_total(values: Column) -> Column:
     # One-element arrays bind what is used twice, so that it is computed once.
     bound = F.transform(F.array(blocks), lambda b: F.struct(b.alias("b"), sums(b, lambda x: F.element_at(x, -1)).alias("t")))
     return F.flatten(F.flatten(F.transform(bound, lambda x: F.transform(
-        x["b"], lambda block, i: F.transform(F.slice(block, F.lit(2), F.size(block)), lambda v: v + F.get(x["t"], i))))))
+        x["b"], lambda block, i: F.transform(F.slice(block, F.lit(2), F.size(block)), lambda v: joined(v, F.get(x["t"], i)))))))
 
 
 def _matches(text: Column, pattern: str, likely: Column) -> Column:
@@ -64,7 +71,7 @@ def _matches(text: Column, pattern: str, likely: Column) -> Column:
 
     def placed(x: Column) -> Column:
         lengths = F.transform(x["found"], lambda m, i: F.length(m) + F.length(F.get(x["gaps"], i)))
-        ends = F.array(_running_total(lengths))
+        ends = F.array(_running(lengths))
         return F.flatten(F.transform(ends, lambda e: F.transform(x["found"], lambda m, i: F.struct(
             (F.get(e, i) - F.length(m)).alias("start"), F.get(e, i).alias("end"), m.alias("found"),
             F.right(F.get(x["gaps"], i), F.lit(24)).alias("before"), F.left(F.get(x["gaps"], i + 1), F.lit(1)).alias("after")))))
@@ -129,7 +136,7 @@ def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     digits = F.col("_digits")
     found = {"email": _matches(value, EMAIL, F.instr(value, "@") > 0), "ip": _matches(value, ADDRESS, digits),
              "card": F.filter(_matches(value, CARD, digits), lambda m: F.length(_digits(m["found"])).between(13, 19)),
-             "phone": F.concat(_matches(value, PHONE, digits & (F.instr(value, "+") > 0)), _matches(value, BARE_PHONE, digits)),
+             "phone": F.concat(_matches(value, PHONE, F.instr(value, "+") > 0), _matches(value, BARE_PHONE, digits)),
              "secret": F.filter(_matches(value, SECRET, digits),
                                 lambda m: m["found"].rlike("[0-9]") & m["found"].rlike("[A-Za-z]"))}
     rows = docs.withColumn("_digits", value.rlike("[0-9]{2}|[0-9][^0-9][0-9]"))
@@ -202,22 +209,32 @@ def find_spans(docs: DataFrame, weights: list[float]) -> DataFrame:
 
     ``base`` has the strict matches and ``spans`` also what the classifier adds
     beside them. A null or empty text has neither. Other columns stay; ones
-    named ``base`` or ``spans`` are replaced.
+    named ``base`` or ``spans`` are replaced. Time grows with the length of a
+    text and the number of its spans, not with their square.
     """
     def accepted(c: Column) -> Column:
         values = [F.lit(1.0), *(c[name] for name in LABELERS),
                   *((c["kind"] == i).cast("int") for i in range(1, len(KINDS))), c["length"]]
         return sum((F.lit(w) * v for w, v in zip(weights, values)), F.lit(0.0)) > 0
 
-    def places(spans: Column) -> Column:
-        return F.array_sort(F.transform(spans, lambda c: F.struct(
-            c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end"))))
+    def places(spans: Column, *more: str) -> Column:
+        return F.transform(spans, lambda c: F.struct(*[c[name].alias(name) for name in ("start", "kind", "end", *more)]))
+
+    def beside_base(x: Column) -> Column:
+        """Base spans, and others that end before the next base span starts and start after all before it end."""
+        return F.filter(x["all"], lambda c, i: c["base"] | (F.get(x["ended"], i) <= c["start"]) & (
+            FAR - F.get(x["coming"], F.size(x["all"]) - 1 - i) >= c["end"]))
 
     rows = with_candidates(docs.drop("base", "spans"))
-    rows = rows.withColumn("base", places(F.filter("_candidates", lambda c: c["base"])))
-    added = places(F.filter("_candidates", lambda c: ~c["base"] & accepted(c) & ~F.exists(
-        "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))))
-    return rows.withColumn("spans", F.array_sort(F.concat("base", added))).drop("_candidates")
+    rows = rows.withColumn("base", F.array_sort(places(F.filter("_candidates", lambda c: c["base"]))))
+    found = F.array_sort(places(F.filter("_candidates", lambda c: c["base"] | accepted(c)), "base"))
+    # One-element arrays bind what is used several times; without a span beside the base there is nothing to compare.
+    more = F.filter(F.array(found), lambda all: F.size(all) > F.size("base"))
+    swept = F.transform(more, lambda all: F.struct(
+        all.alias("all"), _running(F.transform(all, lambda c: F.when(c["base"], c["end"]).otherwise(0)), F.greatest).alias("ended"),
+        _running(F.transform(F.reverse(all), lambda c: F.when(c["base"], FAR - c["start"]).otherwise(0)), F.greatest).alias("coming")))
+    spans = F.get(F.transform(swept, lambda x: places(beside_base(x))), F.lit(0))
+    return rows.withColumn("spans", F.coalesce(spans, "base")).drop("_candidates")
 
 
 def spans_text(spans: Column | str) -> Column:
@@ -230,15 +247,25 @@ def mask_spans(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in angle brackets; of overlapping spans the first names the gap."""
     names = F.array(*[F.lit(f"<{kind.upper()}>") for kind in KINDS])
 
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        return F.struct(
-            F.when(s["start"] >= acc["at"], F.concat(acc["out"], gap, F.get(names, s["kind"]))).otherwise(acc["out"]).alias("out"),
-            F.greatest(acc["at"], s["end"]).alias("at"))
-
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, lambda acc: F.concat(
-        acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))).otherwise(text)
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        """Code points ``start`` to ``end``, looked for only in the blocks that hold them."""
+        first = F.floor(start / BLOCK).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+        return F.substring(near, start - first * BLOCK + 1, end - start)
+
+    def masked(x: Column) -> Column:
+        def step(s: Column, i: Column) -> Column:
+            at = F.when(i > 0, F.get(x["ends"], F.greatest(i - 1, F.lit(0)))).otherwise(0)
+            return F.when(s["start"] >= at, F.concat(cut(x["blocks"], at, s["start"]), F.get(names, s["kind"]))).otherwise("")
+
+        rest = cut(x["blocks"], F.element_at(x["ends"], -1), F.length(text))
+        return F.concat(F.array_join(F.transform(x["spans"], step), ""), rest)
+
+    some = F.filter(F.array(spans), lambda s: F.size(s) > 0)
+    bound = F.transform(some, lambda s: F.struct(
+        s.alias("spans"), _running(F.transform(s, lambda c: c["end"]), F.greatest).alias("ends"),
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0)).alias("blocks")))
+    return F.coalesce(F.get(F.transform(bound, masked), F.lit(0)), text)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def curve_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = documents(spark, sf_dir).select(
         "doc_id", "lang", "source", (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"))
-    dimensions = {"lang": hilbert.text_order("lang"), "source": hilbert.text_order("source"), "size": F.col("size")}
+    dimensions = {name: F.col(name) for name in ("lang", "source", "size")}
     placed = hilbert.hilbert_shards(rows, dimensions, 40, tie=["doc_id", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "lang", "source", "curve")

@@ -264,6 +264,57 @@ def test_personal_data_is_found_and_masked(spark):
     assert found[3] == "card <CARD> now" and found[4] == "call <PHONE> please" and found[5] == 'token = "<SECRET>"'
 
 
+def _plain_spans(text):
+    """Strict matches by Python's ``re``: start, place of the kind, end."""
+    digits = lambda found: re.sub("[^0-9]", "", found)
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else (2 * int(c)) // 10 + 2 * int(c) % 10 for i, c in enumerate(reversed(d))) % 10 == 0
+    kinds = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda f: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda f: all(int(part) < 256 for part in f.split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", lambda f: 14 <= len(digits(f)) <= 19 and luhn(digits(f))),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda f: 10 <= len(digits(f)) <= 15)]
+    return sorted((m.start(), kind, m.end()) for kind, (pattern, valid) in enumerate(kinds)
+                  for m in re.finditer(pattern, text) if valid(m[0]))
+
+
+def test_strict_spans_match_plain_python(spark):
+    rng = random.Random(9)
+    # Made-up pieces that join to valid and broken addresses, cards and numbers.
+    pieces = ["a.b@c.org", "@", ".", "1", "12", "255", "+1", "+", " ", "  ", "-", "(", ")", "4111 1111 1111 1111", "é", "😀", "x", "10.0.0.1"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 40))) for _ in range(600)]
+    texts += ["+1  2  3  4  5  6  7  8  9  0", "😀 a@b.cd +1 555 010 9999 " * 2000, "", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = [1.0] + [0.0] * (len(personal_data.LABELERS) + len(personal_data.KINDS))  # accepts every candidate
+    rows = personal_data.find_spans(table, weights).withColumn("masked", personal_data.mask_spans(F.col("text"), F.col("spans")))
+    for row in rows.collect():
+        base, spans = ([tuple(s) for s in each] for each in (row.base, row.spans))
+        assert base == _plain_spans(row.text or ""), row.text
+        if len(spans) < 100:
+            more = [s for s in spans if s not in base]
+            assert set(base) <= set(spans) and not any(s[0] < b[2] and b[0] < s[2] for s in more for b in base)
+        masked, at = "", 0
+        for start, kind, end in spans:
+            if start >= at:
+                masked += row.text[at:start] + f"<{personal_data.KINDS[kind].upper()}>"
+            at = max(at, end)
+        assert row.masked == (None if row.text is None else masked + row.text[at:])
+
+
+def test_passing_documents_stay_and_no_text_is_shuffled(spark):
+    good = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, good, "fine") for i in range(100)] + [(100 + i, "junk" if i else good, "bad") for i in range(100)]
+    rows += [(300, good, None), (301, None, None), (0, good, "fine")]
+    left = host_rules.keep_passing(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(r.doc_id for r in left.collect()) == [0, *range(100), 300]
+    assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_with_a_common_beginning_fall_into_several_ranges(spark):
+    table = spark.range(320).select(F.format_string("https://host.example/%03d", "id").alias("url")).union(
+        spark.range(80).select(F.lit(None).cast("string")))
+    cuts = hilbert.text_cuts(table, "url", [0.1, 0.25, 0.5, 0.75])
+    assert cuts == ["", *(f"https://host.example/{i:03}" for i in (19, 119, 219))]
+
+
 def test_neighbours_on_the_curve_differ_by_one_cell():
     cells = sorted((hilbert.hilbert_place((a, b, c), 2), (a, b, c)) for a in range(4) for b in range(4) for c in range(4))
     assert [place for place, _ in cells] == list(range(64))
@@ -271,7 +322,7 @@ def test_neighbours_on_the_curve_differ_by_one_cell():
 
 
 def test_shards_are_even_and_gapless(docs, texts):
-    size = {"size": F.length("text"), "source": hilbert.text_order("source")}
+    size = {"size": F.length("text"), "source": F.col("source")}
     shards = {}
     for r in hilbert.hilbert_shards(docs, size, 7, ["doc_id"]).collect():
         shards.setdefault(r.shard, []).append(r.slot)
