@@ -36,8 +36,8 @@ SIMILARITY = 0.8
 SHORT, SHORT_K = 64, 3
 #: Words are counted in so many bins by their hash.
 BINS = 256
-#: Documents in a part of a large bucket.
-PART = 1000
+#: Documents in a part of a large bucket. Two parts are compared in about half a second.
+PART = 2000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.random.default_rng(7).integers(1 << 62, size=SKETCHES, dtype=np.uint64) * np.uint64(4) + np.uint64(1)
 
@@ -195,18 +195,19 @@ def _candidates(buckets: DataFrame) -> DataFrame:
     return partners.select(F.greatest("doc_id", "end").alias("a"), F.least("doc_id", "end").alias("b")).distinct()
 
 
-def _near_counts(ids: np.ndarray, roots: np.ndarray, visiting: np.ndarray, sizes: np.ndarray, counts: np.ndarray,
-                 hubs: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a visiting and another document, of different classes, whose word counts allow a link.
+def _near_counts(cell: dict[str, np.ndarray], counts: np.ndarray, hubs: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a visiting document and one at home, of different classes, whose word counts allow a link.
 
-    One edit changes the counts by two at most, so no link is lost. With
-    ``hubs``, each document only meets the one of its partners that has most
-    partners.
+    One edit changes the counts by two at most, so no link is lost. Two
+    documents outside the main class visit each other; the larger id's visit
+    counts. With ``hubs``, each document only meets the one of its partners
+    that has most partners.
     """
-    others = np.flatnonzero(~visiting)
+    ids, roots, sizes, main, own = (cell[name] for name in ("doc_id", "root", "size", "main", "own"))
+    others = np.flatnonzero(cell["home"])
     left, right = [], []
-    for i in np.flatnonzero(visiting):
-        at = others[roots[others] != roots[i]]
+    for i in np.flatnonzero(cell["visiting"]):
+        at = others[(roots[others] != roots[i]) & (main[others] | (ids[others] < ids[i])) & (own[others] | own[i])]
         most = 2 * (np.maximum(sizes[at], sizes[i]) * (1 - SIMILARITY) + 1e-9).astype(np.int64)
         near = np.abs(sizes[at] - sizes[i]) * 2 <= most
         at, most = at[near], most[near]
@@ -227,12 +228,14 @@ def _near_counts(ids: np.ndarray, roots: np.ndarray, visiting: np.ndarray, sizes
     return np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b])
 
 
+CELL = ["key", "band", "low", "high"]
+
+
 def _paired(hubs: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pairs(cell: pa.Table) -> pa.RecordBatch:
-        ids, roots, visiting, sizes = (cell[c].to_numpy() for c in ("doc_id", "root", "visiting", "size"))
         counts = np.frombuffer(b"".join(cell["counts"].to_pylist()), np.uint8).reshape(-1, BINS)
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in _near_counts(
-            ids, roots, visiting, sizes, counts, hubs)], ["a", "b"])
+        columns = {name: cell[name].to_numpy() for name in cell.column_names if name != "counts"}
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in _near_counts(columns, counts, hubs)], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come sorted by cell; the last cell of a batch may go on in the next one.
@@ -240,7 +243,7 @@ def _paired(hubs: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             rows = rows if rest is None else pa.concat_tables([rest, rows])
-            cells = np.stack([rows[c].to_numpy() for c in ("key", "low", "high")])
+            cells = np.stack([rows[c].to_numpy() for c in CELL])
             starts = [0, *(np.flatnonzero((cells[:, 1:] != cells[:, :-1]).any(axis=0)) + 1).tolist()]
             for start, end in zip(starts, starts[1:]):
                 yield pairs(rows.slice(start, end - start))
@@ -251,36 +254,52 @@ def _paired(hubs: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
+def _bands(size: Column) -> Column:
+    """The bands of texts that a text of ``size`` words can be linked with and that aren't longer.
+
+    A band holds the texts whose word counts have the same number of bits. The
+    last one is the text's own; most texts have only that one.
+    """
+    bits = lambda n: F.length(F.bin(n))
+    return F.sequence(bits(size - F.floor(size * (1 - SIMILARITY) + 1e-9)), bits(size))
+
+
 def _open_pairs(buckets: DataFrame, counts: DataFrame, roots: DataFrame, hubs: bool) -> DataFrame:
     """Pairs (``a`` > ``b``) that share a bucket but no class yet, and whose word counts allow a link.
 
-    Documents of a bucket's most frequent class needn't be compared with each
-    other, so only those of other classes visit them. A large bucket is dealt
-    into parts, and its visitors too; each part meets each part of the visitors
-    in a cell of its own. So no task has to hold or compare a whole bucket, and
-    copies of a common text are not repeated for each other.
+    Texts of different length needn't meet, so a bucket is first dealt into bands
+    of word counts. Documents of a band's most frequent class needn't be compared
+    with each other, so only those of other classes visit them. A large band is
+    dealt into parts, and its visitors too; each part meets each part of the
+    visitors in a cell of its own. So no task has to hold or compare a whole
+    bucket, and copies of a common text are not repeated for each other.
     """
-    rooted = buckets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
-    sizes = rooted.groupBy("key", "root").agg(F.count("*").alias("of_root"))
-    mixed = _stored(sizes.groupBy("key").agg(
-        F.max_by("root", F.struct("of_root", "root")).alias("main"), F.sum("of_root").alias("n"),
+    rooted = buckets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(
+        counts.select("doc_id", _bands(F.col("size")).alias("bands")), "doc_id").select(
+        "key", "doc_id", F.coalesce("root", "doc_id").alias("root"), F.element_at("bands", -1).alias("last"),
+        F.explode("bands").alias("band"))
+    sizes = rooted.groupBy("key", "band", "root").agg(F.count("*").alias("of_root"))
+    mixed = _stored(sizes.groupBy("key", "band").agg(
+        F.max_by("root", F.struct("of_root", "root")).alias("main_root"), F.sum("of_root").alias("n"),
         F.max("of_root").alias("most")).where("n > most"), "mixed-buckets")
     parts = F.ceil(F.col("n") / PART).cast("int")
     visitor_parts = F.ceil((F.col("n") - F.col("most")) / PART).cast("int")
-    dealt = rooted.join(mixed, "key").join(counts, "doc_id").withColumns({
+    dealt = rooted.join(mixed, ["key", "band"]).join(counts, "doc_id").withColumns({
+        "own": F.col("band") == F.col("last"), "main": F.col("root") == F.col("main_root"),
         "part": F.pmod(F.xxhash64("doc_id"), parts).cast("int"),
         "visitor_part": F.pmod(F.xxhash64("doc_id"), visitor_parts).cast("int")})
 
-    def cell(low: Column, high: Column, visiting: bool) -> Column:
-        return F.struct(low.alias("low"), high.alias("high"), F.lit(visiting).alias("visiting"))
-
-    at_home = F.transform(F.sequence(F.lit(0), visitor_parts - 1), lambda i: cell(F.col("part"), i, False))
-    away = F.transform(F.sequence(F.lit(0), parts - 1), lambda i: cell(i, F.col("visitor_part"), True))
-    places = F.when(F.col("root") == F.col("main"), at_home).otherwise(F.concat(at_home, away))
-    cells = dealt.select("key", "doc_id", "root", "size", "counts", F.inline(places))
-    return cells.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(
-        _paired(hubs), "a long, b long").distinct()
+    def cell(low: Column, high: Column, home: Column, visiting: Column) -> Column:
+        return F.struct(low.alias("low"), high.alias("high"), home.alias("home"), visiting.alias("visiting"))
+
+    main, part, visitor_part = F.col("main"), F.col("part"), F.col("visitor_part")
+    at_home = F.transform(F.sequence(F.lit(0), visitor_parts - 1),
+                          lambda i: cell(part, i, F.lit(True), ~main & (i == visitor_part)))
+    elsewhere = F.filter(F.sequence(F.lit(0), parts - 1), lambda i: i != part)
+    away = F.transform(elsewhere, lambda i: cell(i, visitor_part, F.lit(False), F.lit(True)))
+    cells = dealt.select("key", "band", "doc_id", "root", "size", "counts", "own", "main",
+                         F.inline(F.when(main, at_home).otherwise(F.concat(at_home, away))))
+    return cells.repartition(*CELL).sortWithinPartitions(*CELL).mapInArrow(_paired(hubs), "a long, b long").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:

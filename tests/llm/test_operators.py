@@ -169,6 +169,16 @@ def test_every_pair_of_a_bucket_is_looked_at_unless_in_one_class(spark, monkeypa
         (a, b) for a in range(1, 8) for b in range(1, a) if roots.get(a, a) != roots.get(b, b)}
 
 
+def test_texts_of_linkable_length_meet_in_one_band(spark):
+    found = {r.n: r.bands for r in spark.range(1, 700).select(
+        F.col("id").alias("n"), order_minhash._bands(F.col("id")).alias("bands")).collect()}
+    for a in found:
+        for b in range(a, 700):
+            if b - a <= int(b * (1 - order_minhash.SIMILARITY) + 1e-9):
+                assert found[a][-1] in found[b]
+    assert sum(map(len, found.values())) < 1.4 * len(found)
+
+
 def test_classes_match_all_pairs_in_plain_python(spark):
     rng = random.Random(8)
     bases = [[f"w{rng.randint(0, 400)}" for _ in range(n)] for n in (12, 60, 70, 300)]
