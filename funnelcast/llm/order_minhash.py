@@ -34,9 +34,10 @@ ELL = 2
 SIMILARITY = 0.8
 #: Texts of up to so many words also meet by each run of ``SHORT_K`` words.
 SHORT, SHORT_K = 64, 3
-#: Words are counted in so many bins by their hash.
-BINS = 256
-#: Documents in a part of a large bucket. Two parts are compared in about half a second.
+#: Words are counted in so many bins by their hash: few where documents of a bucket meet, as each
+#: lies in many buckets, and more where one meets a whole class.
+BINS, FINE_BINS = 256, 4096
+#: Documents in a part of a large bucket or class.
 PART = 2000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.random.default_rng(7).integers(1 << 62, size=SKETCHES, dtype=np.uint64) * np.uint64(4) + np.uint64(1)
@@ -101,6 +102,11 @@ def short_keys(words: np.ndarray) -> np.ndarray:
     return (np.concatenate([runs, _runs(words, 2)]) if len(words) <= 5 else runs).view(np.int64)
 
 
+def binned(words: np.ndarray, bins: int) -> bytes:
+    """How many words fall in each of ``bins`` bins, one byte a bin; 255 stands for all larger counts."""
+    return np.minimum(np.bincount((words % np.uint64(bins)).astype(np.int64), minlength=bins), 255).astype(np.uint8).tobytes()
+
+
 def within_distance(a: list[str], b: list[str], most: int) -> bool:
     """Whether at most ``most`` words have to be inserted, deleted or replaced to turn ``a`` into ``b``.
 
@@ -160,12 +166,12 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = (text.as_py() or "").split()
             hashes = words_hash(words)
             keys = np.concatenate([order_sketches(hashes), short_keys(hashes)]) if words else []
-            counts = np.minimum(np.bincount((hashes % np.uint64(BINS)).astype(np.int64), minlength=BINS), 255)
-            rows.append((doc_id, xxhash.xxh3_128_digest(hashes.tobytes()), keys, len(words), counts.astype(np.uint8).tobytes()))
-        columns = zip(*rows) if rows else [()] * 5
-        types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int64(), pa.binary()]
+            rows.append((doc_id, xxhash.xxh3_128_digest(hashes.tobytes()), keys, len(words),
+                         binned(hashes, BINS), binned(hashes, FINE_BINS)))
+        columns = zip(*rows) if rows else [()] * 6
+        types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                         ["doc_id", "wording", "keys", "size", "counts"])
+                                         ["doc_id", "wording", "keys", "size", "counts", "fine_counts"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,25 +204,29 @@ def _candidates(buckets: DataFrame) -> DataFrame:
 def _near_counts(cell: dict[str, np.ndarray], counts: np.ndarray, hubs: bool) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a visiting document and one at home, of different classes, whose word counts allow a link.
 
-    One edit changes the counts by two at most, so no link is lost. Two
-    documents outside the main class visit each other; the larger id's visit
-    counts. With ``hubs``, each document only meets the one of its partners
+    An edit takes away one word at most and adds one at most, so no link is lost. Two
+    documents of a bucket visit each other; the larger id's visit counts. With ``hubs``, each document only meets the one of its partners
     that has most partners.
     """
     ids, roots, sizes, main, own = (cell[name] for name in ("doc_id", "root", "size", "main", "own"))
     others = np.flatnonzero(cell["home"])
+    # Coarse counts rule most pairs out before all bins are compared.
+    levels = [counts] if counts.shape[1] == BINS else [counts.reshape(len(ids), -1, BINS).sum(axis=1, dtype=np.uint16), counts]
     left, right = [], []
     for i in np.flatnonzero(cell["visiting"]):
         at = others[(roots[others] != roots[i]) & (main[others] | (ids[others] < ids[i])) & (own[others] | own[i])]
-        most = 2 * (np.maximum(sizes[at], sizes[i]) * (1 - SIMILARITY) + 1e-9).astype(np.int64)
-        near = np.abs(sizes[at] - sizes[i]) * 2 <= most
-        at, most = at[near], most[near]
-        if len(at):
-            each = counts[at]
-            apart = (np.maximum(each, counts[i]) - np.minimum(each, counts[i])).sum(axis=1, dtype=np.uint32)
-            at = at[apart <= most]
-            left.append(np.full(len(at), i))
-            right.append(at)
+        # The words that only the longer text has are half of all differences and of the difference in length.
+        most = (np.maximum(sizes[at], sizes[i]) * (1 - SIMILARITY) + 1e-9).astype(np.int64) * 2 - np.abs(sizes[at] - sizes[i])
+        near = np.abs(sizes[at] - sizes[i]) <= most
+        for level in levels:
+            at, most = at[near], most[near]
+            if not len(at):
+                break
+            each = level[at]
+            near = (np.maximum(each, level[i]) - np.minimum(each, level[i])).sum(axis=1, dtype=np.uint32) <= most
+        else:
+            left.append(np.full(near.sum(), i))
+            right.append(at[near])
     if not left:
         return ids[:0], ids[:0]
     a, b = np.concatenate(left), np.concatenate(right)
@@ -233,7 +243,7 @@ CELL = ["key", "band", "low", "high"]
 
 def _paired(hubs: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pairs(cell: pa.Table) -> pa.RecordBatch:
-        counts = np.frombuffer(b"".join(cell["counts"].to_pylist()), np.uint8).reshape(-1, BINS)
+        counts = np.frombuffer(b"".join(cell["counts"].to_pylist()), np.uint8).reshape(len(cell), -1)
         columns = {name: cell[name].to_numpy() for name in cell.column_names if name != "counts"}
         return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in _near_counts(columns, counts, hubs)], ["a", "b"])
 
@@ -264,41 +274,56 @@ def _bands(size: Column) -> Column:
     return F.sequence(bits(size - F.floor(size * (1 - SIMILARITY) + 1e-9)), bits(size))
 
 
-def _open_pairs(buckets: DataFrame, counts: DataFrame, roots: DataFrame, hubs: bool) -> DataFrame:
+def _open_pairs(buckets: DataFrame, texts: DataFrame, roots: DataFrame, hubs: bool) -> DataFrame:
     """Pairs (``a`` > ``b``) that share a bucket but no class yet, and whose word counts allow a link.
 
     Texts of different length needn't meet, so a bucket is first dealt into bands
-    of word counts. Documents of a band's most frequent class needn't be compared
-    with each other, so only those of other classes visit them. A large band is
-    dealt into parts, and its visitors too; each part meets each part of the
+    of word counts. A band's documents outside its most frequent class meet that
+    class as a whole, once for all the buckets that they share with it. Among
+    themselves they meet in each bucket. Large classes and buckets are dealt into
+    parts, and so are those who visit them; each part meets each part of the
     visitors in a cell of its own. So no task has to hold or compare a whole
-    bucket, and copies of a common text are not repeated for each other.
+    class or bucket, and copies of a common text are not repeated for each other.
     """
-    rooted = buckets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(
-        counts.select("doc_id", _bands(F.col("size")).alias("bands")), "doc_id").select(
-        "key", "doc_id", F.coalesce("root", "doc_id").alias("root"), F.element_at("bands", -1).alias("last"),
-        F.explode("bands").alias("band"))
-    sizes = rooted.groupBy("key", "band", "root").agg(F.count("*").alias("of_root"))
+    rooted = texts.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    members = buckets.select("key", "doc_id").join(
+        rooted.select("doc_id", "root", _bands(F.col("size")).alias("bands")), "doc_id").select(
+        "key", "doc_id", "root", F.element_at("bands", -1).alias("last"), F.explode("bands").alias("band"))
+    sizes = members.groupBy("key", "band", "root").agg(F.count("*").alias("of_root"))
     mixed = _stored(sizes.groupBy("key", "band").agg(
         F.max_by("root", F.struct("of_root", "root")).alias("main_root"), F.sum("of_root").alias("n"),
-        F.max("of_root").alias("most")).where("n > most"), "mixed-buckets")
-    parts = F.ceil(F.col("n") / PART).cast("int")
-    visitor_parts = F.ceil((F.col("n") - F.col("most")) / PART).cast("int")
-    dealt = rooted.join(mixed, ["key", "band"]).join(counts, "doc_id").withColumns({
-        "own": F.col("band") == F.col("last"), "main": F.col("root") == F.col("main_root"),
-        "part": F.pmod(F.xxhash64("doc_id"), parts).cast("int"),
-        "visitor_part": F.pmod(F.xxhash64("doc_id"), visitor_parts).cast("int")})
+        F.max("of_root").alias("most"), F.count("*").alias("roots")).where("roots > 1"), "mixed-buckets")
+    visitors = _stored(members.join(mixed, ["key", "band"]).where("root != main_root").select(
+        "key", "band", "doc_id", "main_root", (F.col("band") == F.col("last")).alias("own"),
+        F.when(F.col("roots") > 2, F.ceil((F.col("n") - F.col("most")) / PART)).cast("int").alias("parts")), "bucket-visitors")
+
+    def part(parts: Column) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), parts).cast("int")
 
     def cell(low: Column, high: Column, home: Column, visiting: Column) -> Column:
         return F.struct(low.alias("low"), high.alias("high"), home.alias("home"), visiting.alias("visiting"))
 
-    main, part, visitor_part = F.col("main"), F.col("part"), F.col("visitor_part")
-    at_home = F.transform(F.sequence(F.lit(0), visitor_parts - 1),
-                          lambda i: cell(part, i, F.lit(True), ~main & (i == visitor_part)))
-    elsewhere = F.filter(F.sequence(F.lit(0), parts - 1), lambda i: i != part)
-    away = F.transform(elsewhere, lambda i: cell(i, visitor_part, F.lit(False), F.lit(True)))
-    cells = dealt.select("key", "band", "doc_id", "root", "size", "counts", "own", "main",
-                         F.inline(F.when(main, at_home).otherwise(F.concat(at_home, away))))
+    yes, no = F.lit(True), F.lit(False)
+    every = lambda parts: F.sequence(F.lit(0), F.col(parts) - 1)
+    columns = ["key", "band", "doc_id", "root", "size", "counts", "own", "main"]
+
+    own_part = F.col("part")
+    at_home = F.transform(every("parts"), lambda i: cell(own_part, i, yes, i == own_part))
+    away = F.transform(F.filter(every("parts"), lambda i: i != own_part), lambda i: cell(i, own_part, no, yes))
+    among_visitors = visitors.where("parts is not null").join(rooted, "doc_id").withColumns(
+        {"part": part(F.col("parts")), "main": no}).select(*columns, F.inline(F.concat(at_home, away)))
+
+    calls = _stored(visitors.select("doc_id", F.col("main_root").alias("key")).distinct(), "class-visits")
+    at_class = rooted.select("doc_id", "size", "root", F.col("root").alias("key"), F.col("fine_counts").alias("counts"))
+    classes = _stored(calls.groupBy("key").agg(F.ceil(F.count("*") / PART).cast("int").alias("visitor_parts")).join(
+        at_class.groupBy("key").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts")), "key"), "visited-classes")
+    # No band of a bucket has this number.
+    whole = {"band": F.lit(0), "own": yes}
+    hosts = at_class.join(classes, "key").withColumns({**whole, "main": yes}).select(*columns, F.inline(F.transform(
+        every("visitor_parts"), lambda i: cell(part(F.col("parts")), i, yes, no))))
+    guests = calls.join(at_class.drop("key"), "doc_id").join(classes, "key").withColumns({**whole, "main": no}).select(
+        *columns, F.inline(F.transform(every("parts"), lambda i: cell(i, part(F.col("visitor_parts")), no, yes))))
+    cells = among_visitors.unionByName(hosts).unionByName(guests)
     return cells.repartition(*CELL).sortWithinPartitions(*CELL).mapInArrow(_paired(hubs), "a long, b long").distinct()
 
 
@@ -342,14 +367,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = _stored(texts.mapInArrow(
-        _sketched, "doc_id long, wording binary, keys array<long>, size long, counts binary"), "order-sketches")
+        _sketched, "doc_id long, wording binary, keys array<long>, size long, counts binary, fine_counts binary"), "order-sketches")
     wordings = sketches.groupBy("wording").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     several = _stored(wordings.where("n > 1").select("wording", "first"), "equal-wordings")
     joined = sketches.join(several, "wording", "left").withColumn("first", F.coalesce("first", "doc_id"))
     members, own = _stored(joined.select("doc_id", "first"), "wording-members"), texts
     if members.count() != members.select("doc_id").distinct().count():
         members, own = members.groupBy("doc_id").agg(F.min("first").alias("first")), texts.dropDuplicates(["doc_id"])
-    buckets = _stored(_buckets(joined.where("doc_id = first")), "bucket-members")
+    searched = joined.where("doc_id = first")
+    buckets = _stored(_buckets(searched), "bucket-members")
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = _stored(pairs, "candidate-pairs")
@@ -361,7 +387,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     roots = _stored(components(links), "components")
     # Partners of many come first: they join most of a bucket, so that few pairs are left to align.
     for hubs in (True, False):
-        found = verified(_open_pairs(buckets, sketches.select("doc_id", "size", "counts"), roots, hubs))
+        found = verified(_open_pairs(buckets, searched.select("doc_id", "size", "counts", "fine_counts"), roots, hubs))
         if not found.isEmpty():
             links = links.union(found)
             roots = _stored(components(links), "components")

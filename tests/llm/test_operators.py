@@ -161,7 +161,8 @@ def test_every_pair_of_a_bucket_is_looked_at_unless_in_one_class(spark, monkeypa
     monkeypatch.setattr(order_minhash, "PART", part)
     buckets = spark.createDataFrame([(i, [key]) for i, key in [*((i, 7) for i in range(1, 8)), (8, 8)]], "doc_id long, keys array<long>")
     counts = spark.range(9).select(F.col("id").alias("doc_id"), F.lit(30).cast("long").alias("size"),
-                                   F.lit(bytes(order_minhash.BINS)).alias("counts"))
+                                   F.lit(bytes(order_minhash.BINS)).alias("counts"),
+                                   F.lit(bytes(order_minhash.FINE_BINS)).alias("fine_counts"))
     roots = {5: 3, 6: 3, 7: 3, 3: 3, 2: 1, 1: 1}
     known = spark.createDataFrame(list(roots.items()), "node long, root long")
     found = order_minhash._open_pairs(order_minhash._buckets(buckets), counts, known, hubs=False)
