@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.functions.times import utc_date
-from funnelcast.operators import change, sessions
+from funnelcast.operators import adjusted, change, sessions, shifts, survival
 from funnelcast.plans.analysis import STANDARD_FUNNEL
 from funnelcast.session import fresh_path
 from funnelcast.sources import sinks
@@ -36,3 +36,20 @@ def conversion_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each week's change in conversion, split by attribute value into a different mix and different conversion."""
     events, spec = read_events(spark, base_dir), definition(spark, base_dir, STANDARD_FUNNEL)
     return change.conversion_change_drivers(events, spec, spec.resolve_attributes(events))
+
+
+def conversion_time_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The share of shoppers who have purchased within each time since entering, open journeys included."""
+    return survival.conversion_time_curve(read_events(spark, base_dir), definition(spark, base_dir, STANDARD_FUNNEL))
+
+
+def mix_adjusted_segment_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether a segment converts differently by itself, or only through its shoppers' other attributes."""
+    events, spec = read_events(spark, base_dir), definition(spark, base_dir, STANDARD_FUNNEL)
+    return adjusted.mix_adjusted_segment_deltas(events, spec, spec.resolve_attributes(events))
+
+
+def conversion_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The days on which conversion moved to a new level, for all shoppers and for each segment."""
+    events, spec = read_events(spark, base_dir), definition(spark, base_dir, STANDARD_FUNNEL)
+    return shifts.conversion_level_shifts(events, spec, spec.resolve_attributes(events))
