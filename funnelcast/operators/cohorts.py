@@ -153,9 +153,10 @@ def drill_down_segments(events: DataFrame, spec: FunnelSpec, attributes: Sequenc
     Level 1 holds the divergent segments (parent: the population). A level-k
     segment is split by each attribute not yet on its path; a sub-segment
     qualifies with at least ``min_size`` first-step users and an end-to-end
-    rate at least ``min_delta`` away from its parent's. Users are matched to
-    parent segments by an equi-join on a canonical key of the parent's
-    attribute values (no pairs are formed). Levels run until one is empty or
+    rate at least ``min_delta`` away from its parent's. Users are first counted
+    by their values of all attributes, once; every level adds up these counts.
+    They are matched to parent segments by an equi-join on a canonical key of
+    the parent's attribute values (no pairs are formed). Levels run until one is empty or
     the attributes run out; each level's qualifying rows are checkpointed to
     the shared folder so the plan does not grow with the depth.
     """
@@ -164,11 +165,10 @@ def drill_down_segments(events: DataFrame, spec: FunnelSpec, attributes: Sequenc
     spark = events.sparkSession
     work_root(spark)
     attributes = list(attributes)
-    facts = user_facts(events, spec, attributes).select(
-        F.col(fn.flag(0)).alias("__f"), F.col(fn.flag(spec.n_steps - 1)).alias("__l"),
-        *[F.col(a).cast("string").alias(a) for a in attributes])
+    facts = user_facts(events, spec, attributes).groupBy(*[F.col(a).cast("string").alias(a) for a in attributes]).agg(
+        F.count_if(fn.flag(0)).alias("__f"), F.count_if(fn.flag(spec.n_steps - 1)).alias("__l")).checkpoint(eager=True)
     threshold = max(int(min_size), 1)
-    overall = facts.agg(fn.guard_total(F.count_if("__f"), spec).alias("__n"), F.count_if("__l").alias("__x")) \
+    overall = facts.agg(fn.guard_total(F.coalesce(F.sum("__f"), F.lit(0)), spec).alias("__n"), F.sum("__l").alias("__x")) \
         .select(ratio_or_zero("__x", "__n").alias("__parent_e2e"))
     entries = [F.struct(F.lit(a).alias("__attr"), F.col(a).alias("__value")) for a in attributes]
 
@@ -176,7 +176,7 @@ def drill_down_segments(events: DataFrame, spec: FunnelSpec, attributes: Sequenc
         exploded = members.select("__path", "__used", "__parent_e2e", "__f", "__l", F.inline(F.array(*entries))) \
             .where(F.col("__value").isNotNull() & ~F.array_contains("__used", F.col("__attr")))
         counts = exploded.groupBy("__path", "__used", "__parent_e2e", "__attr", "__value").agg(
-            F.count_if("__f").alias("segment_n"), F.count_if("__l").alias("__last"))
+            F.sum("__f").alias("segment_n"), F.sum("__l").alias("__last"))
         return (
             counts.where(F.col("segment_n") >= F.lit(threshold))
             .withColumn("segment_end_to_end", ratio_or_zero("__last", "segment_n"))

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from funnelcast import FunnelSpec
 from funnelcast.operators import bootstrap, cohorts, findings, propensity
@@ -52,9 +53,30 @@ def test_bootstrap_interval_brackets_the_gap(spark):
     assert again == {k: r.ci_low for k, r in rows.items()}
 
 
-def test_poisson_weights_have_unit_mean(spark):
-    from pyspark.sql import functions as F
+def counted(spark, returns, value):
+    """A function of one column that returns ``value`` of it, and the number of rows it was computed for."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def call(x):
+        calls.add(1)
+        return value(x)
+
+    return F.udf(call, returns), calls
+
 
+def test_drill_down_reads_the_events_once(spark):
+    events = log(spark, {"desktop": (60, 30), "mobile": (40, 10)})
+    n = events.count()
+    same, calls = counted(spark, "string", lambda device: device)
+    events = events.withColumn("country", same("device"))
+    spec = FunnelSpec(STEPS, attributes=("device", "country"))
+    rows = cohorts.drill_down_segments(events, spec, ["device", "country"], 10, 0.04).collect()
+    assert {(tuple(r.path), r.segment_n) for r in rows} == {
+        ((f"{a}={d}",), m) for a in ("device", "country") for d, m in (("desktop", 60), ("mobile", 40))}
+    assert calls.value == n
+
+
+def test_poisson_weights_have_unit_mean(spark):
     from funnelcast.functions.seeded import uniform
 
     df = spark.range(50000).select(bootstrap.poisson_one(uniform(1, F.col("id"), "w")).alias("w"))
