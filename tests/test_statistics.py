@@ -64,6 +64,16 @@ def counted(spark, returns, value):
     return F.udf(call, returns), calls
 
 
+def test_bootstrap_draws_a_weight_once_for_each_user_and_replicate(spark, monkeypatch):
+    events = log(spark, {"desktop": (60, 30), "mobile": (40, 10)}).withColumn("country", F.col("device"))
+    draw, calls = counted(spark, "double", lambda key: 0.5)
+    monkeypatch.setattr(bootstrap, "uniform", lambda seed, key, purpose: draw(key))
+    spec = FunnelSpec(STEPS, attributes=("device", "country"), min_segment_size=10, min_conversion_delta=0.04)
+    rows = bootstrap.bootstrap_delta_intervals(SegmentScan(events, spec), 5).collect()
+    assert len(rows) == 4 and all(r.ci_low == pytest.approx(r.end_to_end_delta_pp) for r in rows)
+    assert calls.value == 100 * 5
+
+
 def test_drill_down_reads_the_events_once(spark):
     events = log(spark, {"desktop": (60, 30), "mobile": (40, 10)})
     n = events.count()
