@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,6 +150,14 @@ def test_near_copies_meet_and_others_stay(spark):
     assert found == {i: i // 10 * 10 if i < 500 else 500 if i < 502 else i for i, _ in rows if i is not None}
 
 
+def test_sketches_of_a_large_batch_come_in_small_ones():
+    n = 2 * order_minhash.SKETCHED_ROWS + 7
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array([f"text number {i}" for i in range(n)])], ["doc_id", "text"])
+    found = list(order_minhash._sketched(iter([batch, batch.slice(0, 0)])))
+    assert max(map(len, found)) == order_minhash.SKETCHED_ROWS
+    assert [i for part in found for i in part["doc_id"].to_pylist()] == list(range(n))
+
+
 def test_a_repeated_run_changes_only_its_own_label():
     words = np.arange(1, 101, dtype=np.uint64)
     once = order_minhash.labelled_kmers(words)
