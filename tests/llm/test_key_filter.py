@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from funnelcast.llm import order_minhash
+from funnelcast.llm import block_names, order_minhash
 from funnelcast.llm.key_filter import likely_with, without
 
 
@@ -26,7 +26,7 @@ def test_rows_without_a_key_are_those_of_an_anti_join(spark):
     assert without(spark.createDataFrame(rows, schema), spark.createDataFrame([], schema), ["doc_id"]).count() == len(rows)
 
 
-@pytest.mark.parametrize("drop", [order_minhash.drop_near_duplicates])
+@pytest.mark.parametrize("drop", [block_names.drop_copies, order_minhash.drop_near_duplicates])
 def test_texts_that_stay_are_not_shuffled_when_keys_are_many(spark, drop):
     text = " ".join(f"w{i}" for i in range(40))
     docs = spark.createDataFrame([(1, text), (2, text), (3, "another text")], "doc_id long, text string")
